@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from reelflow.functions.formats import alert_json
 from reelflow.functions.time import day_start, epoch_day
 from reelflow.operators.enrich import title_side, with_titles
-from reelflow.operators.parse import usable
+from reelflow.operators.parse import RATINGS_FROM_MESSAGES_SQL, usable
+from reelflow.sources.titles import TITLES_SQL
 
 # Alert settings as the job ships them: one-day windows, at least two
 # ratings and a mean of at least 2.0.
@@ -117,3 +118,45 @@ def detect(
 def encode_alerts(alerts: DataFrame) -> DataFrame:
     """Alert rows to the ``value`` text published on the alert topic."""
     return alerts.select(alert_json(*[F.col(c) for c in ALERT_COLUMNS]).alias("value"))
+
+
+def _window_stats_sql(days: int) -> str:
+    return f"""
+SELECT r.ts - to_days(CAST(g.i AS INTEGER)) AS period_start,
+       r.ts - to_days(CAST(g.i AS INTEGER)) + to_days({days}) AS period_end,
+       r.movie_id,
+       count(*) AS rating_count,
+       count(r.rating) AS rated_count,
+       CAST(sum(r.rating) AS BIGINT) AS rating_sum,
+       avg(r.rating) AS avg_rating
+FROM ({RATINGS_FROM_MESSAGES_SQL}) r CROSS JOIN range({days}) g(i)
+WHERE r.ts IS NOT NULL AND r.movie_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def _alerts_sql(days: int, min_count: int, min_mean: float) -> str:
+    return f"""
+SELECT s.period_start, s.period_end, t.title, s.movie_id, s.rating_count, s.avg_rating
+FROM ({_window_stats_sql(days)}) s JOIN ({TITLES_SQL}) t ON s.movie_id = t.movie_key
+WHERE s.rating_count >= {min_count} AND s.avg_rating >= {float(min_mean)}
+"""
+
+
+# Reference SQL (DuckDB), brute force: every rating copied into each of its
+# windows, then grouped. Alerts with the shipped settings (1 day, 2, 2.0).
+SHIPPED_ALERTS_SQL = _alerts_sql(SHIPPED_DAYS, SHIPPED_MIN_COUNT, SHIPPED_MIN_MEAN)
+# Alerts over seven-day windows with count >= 3 and mean >= 3.25.
+SEVEN_DAY_ALERTS_SQL = _alerts_sql(7, 3, 3.25)
+# Unfiltered seven-day window measures.
+SEVEN_DAY_STATS_SQL = _window_stats_sql(7)
+# The JSON text of each shipped-settings alert.
+SHIPPED_ALERT_JSON_SQL = f"""
+SELECT '{{"period_start":"' || strftime(period_start, '%Y-%m-%dT%H:%M:%S.%gZ')
+       || '","period_end":"' || strftime(period_end, '%Y-%m-%dT%H:%M:%S.%gZ') || '"'
+       || CASE WHEN title IS NULL THEN '' ELSE ',"title":' || CAST(to_json(title) AS VARCHAR) END
+       || ',"movie_id":' || CAST(movie_id AS VARCHAR)
+       || ',"rating_count":' || CAST(rating_count AS VARCHAR)
+       || ',"avg_rating":' || CAST(avg_rating AS VARCHAR) || '}}' AS value
+FROM ({SHIPPED_ALERTS_SQL})
+"""

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelflow.operators.rollup import ROLLUP_EXACT_SQL
 from reelflow.schemas import STORE_KEY, STORE_MOVIE_ID_MAX_CHARS, STORE_TITLE_MAX_CHARS
 
 INT32_MIN = -(2**31)
@@ -69,3 +70,46 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("accepted"))
+
+
+def _contract_sql(rows_sql: str) -> str:
+    return f"""
+SELECT window_start, movie_id, title, rating_count, rating_sum, unique_rating_count,
+       reason IS NULL AS accepted, reason
+FROM (
+  SELECT *,
+         CASE WHEN window_start IS NULL THEN 'null_window_start'
+              WHEN movie_id IS NULL THEN 'null_movie_id'
+              WHEN title IS NULL THEN 'null_title'
+              WHEN rating_count IS NULL THEN 'null_rating_count'
+              WHEN rating_sum IS NULL THEN 'null_rating_sum'
+              WHEN unique_rating_count IS NULL THEN 'null_unique_rating_count'
+              WHEN length(movie_id) > {STORE_MOVIE_ID_MAX_CHARS} THEN 'movie_id_too_long'
+              WHEN length(title) > {STORE_TITLE_MAX_CHARS} THEN 'title_too_long'
+              WHEN rating_count NOT BETWEEN {INT32_MIN} AND {INT32_MAX}
+                OR rating_sum NOT BETWEEN {INT32_MIN} AND {INT32_MAX}
+                OR unique_rating_count NOT BETWEEN {INT32_MIN} AND {INT32_MAX} THEN 'out_of_range'
+              WHEN count(*) OVER (PARTITION BY window_start, movie_id) > 1 THEN 'duplicate_key'
+         END AS reason
+  FROM (SELECT window_start, CAST(movie_id AS VARCHAR) AS movie_id, title,
+               rating_count, rating_sum, unique_rating_count
+        FROM ({rows_sql})))
+"""
+
+
+# Reference SQL (DuckDB): the exact rollup checked against the table contract.
+ROLLUP_CONTRACT_SQL = _contract_sql(ROLLUP_EXACT_SQL)
+
+
+def _upsert_sql() -> str:
+    from reelflow.sources.store import STORED_ROLLUP_SQL, merge_sql
+
+    accepted_rows = (
+        "SELECT window_start, movie_id, title, rating_count, rating_sum, unique_rating_count "
+        f"FROM ({ROLLUP_CONTRACT_SQL}) WHERE accepted"
+    )
+    return merge_sql(STORED_ROLLUP_SQL, accepted_rows)
+
+
+# Reference SQL (DuckDB): the stored table after merging the accepted exact rollup.
+ROLLUP_UPSERT_SQL = _upsert_sql()

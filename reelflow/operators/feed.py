@@ -32,3 +32,27 @@ def decode_alert_values(messages: DataFrame) -> DataFrame:
     """Typed alert rows from ``value`` messages (text or bytes)."""
     decoded = decode_alert(F.col("value").cast("string")).alias("a")
     return messages.select(decoded).select(*[F.col(f"a.{f.name}").alias(f.name) for f in ALERT.fields])
+
+
+# Reference SQL (DuckDB): the alert topic decoded field by field, each field
+# kept only when it has the expected JSON type.
+ALERT_FEED_SQL = r"""
+SELECT "partition", "offset",
+       CASE WHEN ok AND json_type(v, '$.period_start') = 'VARCHAR'
+            THEN try_strptime(json_extract_string(v, '$.period_start'), '%Y-%m-%dT%H:%M:%S.%gZ') END AS period_start,
+       CASE WHEN ok AND json_type(v, '$.period_end') = 'VARCHAR'
+            THEN try_strptime(json_extract_string(v, '$.period_end'), '%Y-%m-%dT%H:%M:%S.%gZ') END AS period_end,
+       CASE WHEN ok AND json_type(v, '$.title') = 'VARCHAR' THEN json_extract_string(v, '$.title') END AS title,
+       CASE WHEN ok AND json_type(v, '$.movie_id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.movie_id') AS INTEGER) END AS movie_id,
+       CASE WHEN ok AND json_type(v, '$.rating_count') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.rating_count') AS BIGINT) END AS rating_count,
+       CASE WHEN ok AND json_type(v, '$.avg_rating') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(v, '$.avg_rating') AS DOUBLE) END AS avg_rating
+FROM (SELECT "partition", "offset", decode(value) AS v,
+             json_valid(decode(value)) AND json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT' AS ok
+      FROM anomaly_messages)
+"""
+
+# Reference SQL (DuckDB): the alert topic as text.
+ALERT_TEXT_SQL = 'SELECT "partition", "offset", decode(value) AS value FROM anomaly_messages'

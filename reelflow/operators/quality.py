@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.operators.enrich import MAX_BROADCAST_TITLES, bounded_broadcast
-from reelflow.operators.parse import decode_records, parse_rating_lines
+from reelflow.operators.parse import RATINGS_FROM_MESSAGES_SQL, decode_records, parse_rating_lines
+from reelflow.sources.titles import TITLES_SQL
 
 
 def known_movies(titles: DataFrame) -> DataFrame:
@@ -40,3 +41,15 @@ def dropped_ratings(records: DataFrame, titles: DataFrame) -> DataFrame:
         .select("partition", "offset", "csv", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# Reference SQL (DuckDB): unusable records with their first reason.
+DROPPED_RATINGS_SQL = f"""
+SELECT "partition", "offset", csv,
+       CASE WHEN ts IS NULL THEN 'bad_date'
+            WHEN movie_id IS NULL THEN 'bad_movie'
+            ELSE 'unknown_movie' END AS reason
+FROM ({RATINGS_FROM_MESSAGES_SQL}) r
+WHERE ts IS NULL OR movie_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM ({TITLES_SQL}) t WHERE t.movie_key = r.movie_id)
+"""

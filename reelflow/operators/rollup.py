@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.time import window_start_seconds
 from reelflow.operators.enrich import title_side, with_titles
-from reelflow.operators.parse import usable
+from reelflow.operators.parse import RATINGS_FROM_MESSAGES_SQL, usable
+from reelflow.sources.titles import TITLES_SQL
 
 DEFAULT_RSD = 0.05
 ROLLUP_COLUMNS = [
@@ -68,3 +69,21 @@ def rating_rollup(
     ``title``, ``rating_count``, ``rating_sum``, ``unique_rating_count``."""
     groups = rollup_groups(ratings, exact, rsd)
     return with_titles(groups, title_side(titles)).select(*ROLLUP_COLUMNS)
+
+
+def _rollup_sql(ratings_sql: str, titles_sql: str) -> str:
+    return f"""
+WITH ratings AS ({ratings_sql}), titles AS ({titles_sql})
+SELECT CAST(floor(epoch(r.ts) / 2592000) AS BIGINT) * 2592000 AS window_start,
+       r.movie_id, t.title,
+       count(*) AS rating_count,
+       CAST(sum(r.rating) AS BIGINT) AS rating_sum,
+       count(DISTINCT r.user_id) AS unique_rating_count
+FROM ratings r JOIN titles t ON r.movie_id = t.movie_key
+WHERE r.ts IS NOT NULL AND r.movie_id IS NOT NULL
+GROUP BY 1, r.movie_id, t.line_no, t.title
+"""
+
+
+# Reference SQL (DuckDB): the exact 30-day rollup of the rating topic.
+ROLLUP_EXACT_SQL = _rollup_sql(RATINGS_FROM_MESSAGES_SQL, TITLES_SQL)

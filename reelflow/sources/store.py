@@ -113,3 +113,26 @@ class JdbcRollupStore:
             conn.commit()
         finally:
             conn.close()
+
+
+# Reference SQL (DuckDB): the stored table with its declared types.
+STORED_ROLLUP_SQL = """
+SELECT CAST(window_start AS BIGINT) AS window_start, CAST(movie_id AS VARCHAR) AS movie_id,
+       CAST(title AS VARCHAR) AS title, CAST(rating_count AS INTEGER) AS rating_count,
+       CAST(rating_sum AS INTEGER) AS rating_sum, CAST(unique_rating_count AS INTEGER) AS unique_rating_count
+FROM rollup_store
+"""
+
+
+def merge_sql(stored_sql: str, new_rows_sql: str) -> str:
+    """Reference SQL (DuckDB) for an upsert of new rows into a stored table."""
+    return f"""
+WITH n AS (SELECT CAST(window_start AS BIGINT) AS window_start, CAST(movie_id AS VARCHAR) AS movie_id,
+                  title, CAST(rating_count AS INTEGER) AS rating_count,
+                  CAST(rating_sum AS INTEGER) AS rating_sum,
+                  CAST(unique_rating_count AS INTEGER) AS unique_rating_count
+           FROM ({new_rows_sql}))
+SELECT * FROM ({stored_sql}) s
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.window_start = s.window_start AND n.movie_id = s.movie_id)
+UNION ALL SELECT * FROM n
+"""

@@ -69,3 +69,30 @@ def matching_titles(titles: DataFrame) -> DataFrame:
     return titles.where(F.col("movie_key").isNotNull()).select(
         F.col("movie_key").alias("movie_id"), "title"
     )
+
+
+# Reference SQL (DuckDB) for the parsed catalogue: RFC 4180 fields taken with
+# a regular expression, outer quotes removed and doubled quotes undone.
+TITLES_SQL = r"""
+SELECT line_no, f[1] AS movie_id, f[2] AS year, f[3] AS title,
+       CASE WHEN regexp_full_match(regexp_replace(f[1], '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+')
+            THEN TRY_CAST(regexp_replace(f[1], '^\s+|\s+$', '', 'g') AS INTEGER) END AS movie_key
+FROM (SELECT line_no,
+             list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                            lambda x: nullif(CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+                                                  THEN replace(substr(x, 2, length(x) - 2), '""', '"')
+                                                  ELSE x END, '')) AS f
+      FROM title_lines)
+"""
+
+# Reference SQL (DuckDB) for the rest-of-line reading of the catalogue.
+TITLES_REST_OF_LINE_SQL = r"""
+SELECT line_no,
+       CASE WHEN strpos(line, ',') = 0 THEN line ELSE substr(line, 1, strpos(line, ',') - 1) END AS movie_id,
+       CASE WHEN strpos(line, ',') = 0 THEN NULL
+            WHEN strpos(substr(line, strpos(line, ',') + 1), ',') = 0 THEN substr(line, strpos(line, ',') + 1)
+            ELSE substr(substr(line, strpos(line, ',') + 1), 1, strpos(substr(line, strpos(line, ',') + 1), ',') - 1) END AS year,
+       CASE WHEN strpos(line, ',') = 0 OR strpos(substr(line, strpos(line, ',') + 1), ',') = 0 THEN NULL
+            ELSE substr(substr(line, strpos(line, ',') + 1), strpos(substr(line, strpos(line, ',') + 1), ',') + 1) END AS title
+FROM title_lines
+"""

@@ -155,3 +155,7 @@ def _as_record(df: DataFrame, topic: str) -> DataFrame:
 def payload_text(records: DataFrame, name: str = "csv") -> DataFrame:
     """Each record's value as UTF-8 text, dropping key and broker metadata."""
     return records.select(decode_utf8(F.col("value")).alias(name))
+
+
+# Reference SQL (DuckDB): each rating record's value as text.
+PAYLOAD_TEXT_SQL = "SELECT decode(value) AS csv FROM rating_messages"
