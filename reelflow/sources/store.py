@@ -64,18 +64,27 @@ class ParquetRollupStore:
         """Merge ``new_rows`` into the table by key, rewriting touched windows."""
         spark = new_rows.sparkSession
         checkpoint_root(spark)
-        new_rows = conform_stored(new_rows).checkpoint()
-        touched = new_rows.select("window_start").distinct()
-        existing = self.read(spark).join(touched, "window_start", "left_semi")
-        # Cut the lineage from the files about to be replaced.
-        merged = merge_rows(existing, new_rows).checkpoint()
-        (
-            merged.repartition("window_start")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("window_start")
-            .parquet(self.path)
-        )
+        new_rows = conform_stored(new_rows).persist()
+        try:
+            touched = new_rows.select("window_start").distinct()
+            existing = self.read(spark).join(touched, "window_start", "left_semi")
+            merged = merge_rows(existing, new_rows).persist()
+            try:
+                # Cut the lineage from the files about to be replaced; the
+                # persisted rows are written to the checkpoint without being
+                # computed twice.
+                frozen = merged.checkpoint()
+            finally:
+                merged.unpersist()
+            (
+                frozen.repartition("window_start")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("window_start")
+                .parquet(self.path)
+            )
+        finally:
+            new_rows.unpersist()
 
 
 @dataclass(frozen=True)
