@@ -64,12 +64,17 @@ def lenient_int(text: Column) -> Column:
     allowed and a decimal fraction is cut off (``4.5`` gives 4). Anything
     else (``x``, ``NaN``, ``#17``, ``4.5.1``) and values outside the 32-bit
     range give NULL.
+
+    ``try_cast`` already trims characters of code 32 or below and reads a
+    signed integer, so it settles the common case without a regular
+    expression; only text it rejects is tried as a number with a fraction.
     """
     stripped = strip_edge_controls(text)
-    return F.when(
+    with_fraction = F.when(
         stripped.rlike(DECIMAL_PATTERN),
         F.regexp_extract(stripped, INTEGER_PART_PATTERN, 0).try_cast("int"),
     )
+    return F.coalesce(text.try_cast("int"), with_fraction)
 
 
 def trimmed_int(text: Column) -> Column:

@@ -16,6 +16,7 @@ a rating in the rollup and the alerts.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,9 +38,26 @@ def rating_columns(text: Column) -> list[Column]:
     ]
 
 
+_OBSERVATIONS = itertools.count()
+
+
 def parse_rating_lines(lines: DataFrame, text_col: str = "csv", keep: Sequence[str] = ()) -> DataFrame:
-    """Parse the text column of ``lines``; ``keep`` names columns to carry along."""
-    return lines.select(*keep, *rating_columns(F.col(text_col)))
+    """Parse the text column of ``lines``; ``keep`` names columns to carry along.
+
+    The parsed rows carry an observed metric (``ratings_parsed_<n>``:
+    records, records with a date, records with a movie id) that a job can
+    read from its listener or streaming progress. Spark evaluates later
+    filters above an observation, so ``usable`` tests the parsed columns
+    instead of parsing the line a second time, and after any exchange that
+    spread the input.
+    """
+    parsed = lines.select(*keep, *rating_columns(F.col(text_col)))
+    return parsed.observe(
+        f"ratings_parsed_{next(_OBSERVATIONS)}",
+        F.count(F.lit(1)).alias("records"),
+        F.count("ts").alias("dated"),
+        F.count("movie_id").alias("with_movie"),
+    )
 
 
 def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

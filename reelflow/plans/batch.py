@@ -26,14 +26,14 @@ from reelflow.schemas import STORED_ROLLUP
 from reelflow.session import run_folder, use_utc
 from reelflow.sources.rating_files import kept_lines
 from reelflow.sources.store import ParquetRollupStore, conform_stored
-from reelflow.sources.tables import read_table
+from reelflow.sources.tables import read_table, spread
 from reelflow.sources.titles import parse_title_lines, rest_of_line_titles
 from reelflow.sources.topic import FolderTopic, payload_text
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, "rating_messages")
+    return spread(read_table(spark, folder, "rating_messages"))
 
 
 def _titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
 def _file_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings of the rating file archive: kept lines parsed like message values."""
     use_utc(spark)
-    lines = kept_lines(read_table(spark, folder, "rating_file_lines"))
+    lines = kept_lines(spread(read_table(spark, folder, "rating_file_lines")))
     return parse_rating_lines(lines, "line")
 
 

@@ -12,3 +12,18 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than there are cores.
+
+    A table written as a few large row groups is read by a few tasks, which
+    would also run all parsing and partial aggregation. Below the session's
+    default parallelism the rows are spread before any work; a large input
+    already splits into many more partitions and is left as it is. Only the
+    columns the query reads cross the exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -289,6 +289,7 @@ class RatingJob:
     mode: str = DEFAULT_MODE
     alerts: AlertSettings = AlertSettings()
     exact: bool = False
+    record_changes: bool = False
 
     def start(self, ratings_for, titles: DataFrame, store, alert_topic, bounded: bool = False,
               with_alerts: bool = True, with_rollup: bool = True) -> list[StreamingQuery]:
@@ -306,7 +307,7 @@ class RatingJob:
                     m,
                     self.exact,
                     bounded,
-                    changes_path=f"{self.checkpoint_root}/rollup_changes",
+                    changes_path=f"{self.checkpoint_root}/rollup_changes" if self.record_changes else None,
                 )
             )
         if with_alerts:
