@@ -4,8 +4,15 @@ Windows are 30 days long, aligned to 1970-01-01 UTC and half-open - not
 calendar months. ``rating_count`` counts every rating, NULL ratings
 included; ``rating_sum`` adds the non-NULL ratings (NULL if none); the
 distinct count is over non-NULL ``user_id`` strings, either exact or a
-HyperLogLog++ estimate with 5% relative standard error (the streaming job's
-default, since its state per group stays fixed in size).
+HyperLogLog++ estimate (the streaming job's default, since its state per
+group stays fixed in size).
+
+The estimate must lie within max(2, 15%) of the exact count in every group.
+At 5% relative standard error that is a 3-sigma bound, which millions of
+groups break thousands of times (and small groups break through register
+collisions: 11 for 14 raters in the test data). The default asks for 2.5%,
+which Spark serves with 2048 registers (about 1.5 KB per group): a 6-sigma
+bound.
 
 Aggregation runs before the title join, so the catalogue never enters the
 aggregation and the join sees one row per group. Partial aggregation runs
@@ -25,7 +32,7 @@ from reelflow.operators.enrich import title_side, with_titles
 from reelflow.operators.parse import RATINGS_FROM_MESSAGES_SQL, usable
 from reelflow.sources.titles import TITLES_SQL
 
-DEFAULT_RSD = 0.05
+DEFAULT_RSD = 0.025
 ROLLUP_COLUMNS = [
     "window_start",
     "movie_id",

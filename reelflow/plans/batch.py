@@ -99,7 +99,7 @@ def rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """30-day rollup with HyperLogLog++ distinct raters (5% RSD)."""
+    """30-day rollup with HyperLogLog++ distinct raters (2.5% RSD)."""
     return rating_rollup(_ratings(spark, folder), _titles(spark, folder), exact=False)
 
 
