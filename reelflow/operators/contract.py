@@ -38,13 +38,18 @@ def check_rollup(rows: DataFrame) -> DataFrame:
 
     ``movie_id`` is written as decimal text, as the table stores it.
     """
+    # Count rows per key on the incoming columns: decimal text of an integer
+    # id is unique, so the count is the same, and rows that arrive
+    # partitioned by (window_start, movie_id) from the rollup's aggregation
+    # need no second shuffle.
+    key_rows = F.count(F.lit(1)).over(Window.partitionBy(*STORE_KEY))
     typed = rows.select(
         F.col("window_start").cast("long").alias("window_start"),
         F.col("movie_id").cast("string").alias("movie_id"),
         F.col("title").cast("string").alias("title"),
         *[F.col(c).cast("long").alias(c) for c in COUNT_COLUMNS],
+        key_rows.alias("key_rows"),
     )
-    key_rows = F.count(F.lit(1)).over(Window.partitionBy(*STORE_KEY))
     reason = None
     for c in CHECKED_COLUMNS:
         cond, label = F.col(c).isNull(), F.lit(f"null_{c}")
@@ -57,7 +62,7 @@ def check_rollup(rows: DataFrame) -> DataFrame:
         reason.when(F.char_length("movie_id") > STORE_MOVIE_ID_MAX_CHARS, F.lit("movie_id_too_long"))
         .when(F.char_length("title") > STORE_TITLE_MAX_CHARS, F.lit("title_too_long"))
         .when(out_of_range, F.lit("out_of_range"))
-        .when(key_rows > 1, F.lit("duplicate_key"))
+        .when(F.col("key_rows") > 1, F.lit("duplicate_key"))
     )
     return typed.withColumn("reason", reason).select(
         *CHECKED_COLUMNS, F.col("reason").isNull().alias("accepted"), "reason"
