@@ -52,9 +52,16 @@ class ParquetRollupStore:
         return df.select(*[f.name for f in STORED_ROLLUP.fields])
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Write ``rows`` as the whole table (used to seed a store)."""
+        """Write ``rows`` as the whole table (used to seed a store).
+
+        The table holds one row per key; copies of a row are written once.
+        Clustering by window first gives one file per window, and the
+        de-duplication by key reuses that clustering.
+        """
         (
             conform_stored(rows)
+            .repartition("window_start")
+            .dropDuplicates(STORE_KEY)
             .write.mode("overwrite")
             .partitionBy("window_start")
             .parquet(self.path)

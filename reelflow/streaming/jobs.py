@@ -147,24 +147,31 @@ class RollupSink:
         self.changes_path = changes_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if self.changes_path:
+            batch.persist()
         try:
-            # A final-mode batch often closes no window; then there is nothing to write.
-            if batch.isEmpty():
-                return
             if self.changes_path:
                 self._write_batch(batch, batch_id, self.changes_path)
             rows = with_titles(batch, self.titles).select(*ROLLUP_COLUMNS)
             checked = check_rollup(rows).persist()
             try:
-                bad = rejected(checked)
-                if not bad.isEmpty():
-                    self._write_batch(bad, batch_id, self.rejects_path)
+                # One pass tells whether the batch closed any window at all
+                # (a final-mode batch often closes none) and whether any row
+                # breaks the contract.
+                counts = checked.agg(
+                    F.count(F.lit(1)).alias("rows"),
+                    F.count_if(~F.col("accepted")).alias("rejected"),
+                ).first()
+                if counts["rows"] == 0:
+                    return
+                if counts["rejected"]:
+                    self._write_batch(rejected(checked), batch_id, self.rejects_path)
                 self.store.upsert(accepted(checked))
             finally:
                 checked.unpersist()
         finally:
-            batch.unpersist()
+            if self.changes_path:
+                batch.unpersist()
 
     @staticmethod
     def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
