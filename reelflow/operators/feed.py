@@ -28,15 +28,42 @@ def decode_alert_records(records: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(records: DataFrame) -> DataFrame:
+    """One record per distinct value: the first to arrive (ingest time,
+    partition, offset), with ``copies``, how often the value was sent.
+
+    Grouping by value combines map-side, so an alert re-sent many times
+    costs one partial row per input partition.
+    """
+    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    return records.groupBy("value").agg(first, F.count(F.lit(1)).alias("copies")).select(
+        F.col("first.partition").alias("partition"),
+        F.col("first.offset").alias("offset"),
+        "value",
+        "copies",
+    )
+
+
+def deduplicated_alerts(records: DataFrame) -> DataFrame:
+    """The alert feed with re-sent copies collapsed: ``partition, offset``
+    of the first copy, the typed alert fields and ``copies``."""
+    firsts = first_copies(records)
+    decoded = decode_alert(decode_utf8(F.col("value"))).alias("a")
+    return firsts.select("partition", "offset", decoded, "copies").select(
+        "partition", "offset", *[F.col(f"a.{f.name}").alias(f.name) for f in ALERT.fields], "copies"
+    )
+
+
 def decode_alert_values(messages: DataFrame) -> DataFrame:
     """Typed alert rows from ``value`` messages (text or bytes)."""
     decoded = decode_alert(F.col("value").cast("string")).alias("a")
     return messages.select(decoded).select(*[F.col(f"a.{f.name}").alias(f.name) for f in ALERT.fields])
 
 
-# Reference SQL (DuckDB): the alert topic decoded field by field, each field
-# kept only when it has the expected JSON type.
-ALERT_FEED_SQL = r"""
+def _decoded_alerts_sql(source: str, extra: str = "") -> str:
+    """Reference SQL (DuckDB) decoding the ``value`` of ``source`` field by
+    field, each field kept only when it has the expected JSON type."""
+    return rf"""
 SELECT "partition", "offset",
        CASE WHEN ok AND json_type(v, '$.period_start') = 'VARCHAR'
             THEN try_strptime(json_extract_string(v, '$.period_start'), '%Y-%m-%dT%H:%M:%S.%gZ') END AS period_start,
@@ -48,11 +75,24 @@ SELECT "partition", "offset",
        CASE WHEN ok AND json_type(v, '$.rating_count') IN ('BIGINT', 'UBIGINT')
             THEN TRY_CAST(json_extract_string(v, '$.rating_count') AS BIGINT) END AS rating_count,
        CASE WHEN ok AND json_type(v, '$.avg_rating') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-            THEN TRY_CAST(json_extract_string(v, '$.avg_rating') AS DOUBLE) END AS avg_rating
-FROM (SELECT "partition", "offset", decode(value) AS v,
+            THEN TRY_CAST(json_extract_string(v, '$.avg_rating') AS DOUBLE) END AS avg_rating{extra}
+FROM (SELECT *, decode(value) AS v,
              json_valid(decode(value)) AND json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT' AS ok
-      FROM anomaly_messages)
+      FROM {source})
 """
 
+
+# Reference SQL (DuckDB): the alert topic decoded field by field.
+ALERT_FEED_SQL = _decoded_alerts_sql("anomaly_messages")
+
 # Reference SQL (DuckDB): the alert topic as text.
 ALERT_TEXT_SQL = 'SELECT "partition", "offset", decode(value) AS value FROM anomaly_messages'
+
+# Reference SQL (DuckDB): the first copy of every distinct alert value, decoded.
+DEDUPLICATED_ALERTS_SQL = _decoded_alerts_sql(
+    """(SELECT arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+               arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+               value, count(*) AS copies
+        FROM anomaly_messages GROUP BY value)""",
+    ", copies",
+)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import anomalies as alerts
 from reelflow.operators.contract import accepted, check_rollup, rejected
-from reelflow.operators.feed import alert_text, decode_alert_records
+from reelflow.operators.feed import alert_text, decode_alert_records, deduplicated_alerts
 from reelflow.operators.lateness import late_ratings as late_rating_rows
 from reelflow.operators.messages import keyed_messages as keyed_message_rows
 from reelflow.operators.parse import parse_rating_lines, parse_rating_records
+from reelflow.operators.quality import daily_quality
 from reelflow.operators.quality import dropped_ratings as dropped_rating_rows
 from reelflow.operators.report import latest, latest_report
 from reelflow.operators.report import report_lines as report_line_rows
@@ -132,6 +133,12 @@ def anomaly_feed_decode(spark: SparkSession, folder: str) -> DataFrame:
     return decode_alert_records(read_table(spark, folder, "anomaly_messages"))
 
 
+def alert_feed_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert topic with re-sent copies collapsed to their first arrival."""
+    use_utc(spark)
+    return deduplicated_alerts(read_table(spark, folder, "anomaly_messages"))
+
+
 def anomaly_feed_text(spark: SparkSession, folder: str) -> DataFrame:
     """The alert topic as text, one row per message (batch reading)."""
     use_utc(spark)
@@ -146,6 +153,11 @@ def dropped_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return dropped_rating_rows(_records(spark, folder), _titles(spark, folder))
 
 
+def rating_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Record quality per UTC ingest day of the rating topic."""
+    return daily_quality(_records(spark, folder), _titles(spark, folder))
+
+
 def late_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings a streaming job may drop as late, with the three lateness flags."""
     return late_rating_rows(_records(spark, folder))
