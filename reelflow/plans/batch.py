@@ -192,9 +192,9 @@ def replay_rating_archive(file_lines: DataFrame, topic) -> DataFrame:
     """
     if file_lines.isEmpty():
         raise ValueError("the rating folder is missing or empty; nothing was sent")
+    # Numbering is deterministic (file name, line number), so the returned
+    # rows equal the published ones without materialising them twice.
     messages = keyed_message_rows(kept_lines(file_lines))
-    # Materialise once so the published messages and the returned rows agree.
-    messages = messages.checkpoint()
     topic.publish(messages.orderBy("seq"))
     return messages
 
