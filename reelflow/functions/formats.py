@@ -16,6 +16,9 @@ ALERT_JSON_OPTIONS = {
     "ignoreNullFields": "true",
 }
 ALERT_FIELDS = [f.name for f in ALERT.fields]
+# Reading accepts any ISO-8601 instant (with or without fraction, Z or an
+# offset); text without an offset is read as UTC.
+ALERT_READ_OPTIONS = {"timeZone": "UTC"}
 
 # Separator between report columns: a tab with a space on each side.
 REPORT_SEPARATOR = " \t "
@@ -44,7 +47,7 @@ def decode_alert(text: Column) -> Column:
     one complete JSON object gives NULL in every field. Unknown fields are
     ignored.
     """
-    parsed = F.from_json(text, ALERT, ALERT_JSON_OPTIONS)
+    parsed = F.from_json(text, ALERT, ALERT_READ_OPTIONS)
     variant = F.try_parse_json(text)
     is_object = F.schema_of_variant(variant).startswith("OBJECT")
     # from_json turns a JSON number into text for a string field; a title

@@ -49,3 +49,17 @@ def test_decoding_is_field_by_field(spark):
         (None,) * 6,
         (None, None, None, 17, 3, 2.5),
     ]
+
+
+def test_any_iso_instant_is_read(spark):
+    # Made-up alert messages with other ways of writing the same instants.
+    values = [
+        '{"period_start":"2024-01-05T00:00:00Z","period_end":"2024-01-06T02:00:00+02:00","movie_id":1}',
+        '{"period_start":"2024-01-05T00:00:00.123456Z","period_end":"2024-13-01T00:00:00Z","movie_id":2}',
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    got = [(r.period_start, r.period_end, r.movie_id) for r in decode_alert_values(df).collect()]
+    assert got == [
+        (D(2024, 1, 5), D(2024, 1, 6), 1),
+        (D(2024, 1, 5, 0, 0, 0, 123456), None, 2),
+    ]
