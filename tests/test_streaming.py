@@ -127,3 +127,32 @@ def test_restart_resumes_from_checkpoint(spark, scratch):
     start().awaitTermination()
     stored = {r.window_start: r.rating_count for r in store.read(spark).collect()}
     assert stored == {W1: 3, W2: 2, W3: 1}
+
+
+def test_batch_retried_after_a_failure_changes_nothing(spark, scratch):
+    topic = _stage(spark, scratch, SCRIPT)
+    store = ParquetRollupStore(f"{scratch}/store")
+    sink = jobs.RollupSink(store, _titles(spark), f"{scratch}/rejects")
+    failed = []
+
+    def failing_once(batch, batch_id):
+        sink(batch, batch_id)
+        if batch_id == 2 and not failed:
+            failed.append(batch_id)
+            # The write landed but the batch is not committed: Spark runs it again.
+            raise RuntimeError("made-up failure after the write")
+
+    def run(writer_sink):
+        ratings = jobs.ratings_from_topic(topic.read_stream(spark))
+        return (
+            jobs.rollup_windows(ratings, "A").writeStream.outputMode("update")
+            .foreachBatch(writer_sink).option("checkpointLocation", f"{scratch}/ck")
+            .trigger(availableNow=True).start()
+        )
+
+    q = run(failing_once)
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    run(sink).awaitTermination()
+    stored = {r.window_start: (r.rating_count, r.rating_sum) for r in store.read(spark).collect()}
+    assert stored == {W1: (3, 12), W2: (2, 8), W3: (1, 4)}
