@@ -118,3 +118,33 @@ def _upsert_sql() -> str:
 
 # Reference SQL (DuckDB): the stored table after merging the accepted exact rollup.
 ROLLUP_UPSERT_SQL = _upsert_sql()
+
+
+def _drift_sql() -> str:
+    from reelflow.sources.store import STORED_ROLLUP_SQL
+
+    accepted_rows = (
+        "SELECT window_start, movie_id, title, CAST(rating_count AS INTEGER) AS rating_count, "
+        "CAST(rating_sum AS INTEGER) AS rating_sum, CAST(unique_rating_count AS INTEGER) AS unique_rating_count "
+        f"FROM ({ROLLUP_CONTRACT_SQL}) WHERE accepted"
+    )
+    return f"""
+SELECT coalesce(s.window_start, n.window_start) AS window_start,
+       coalesce(s.movie_id, n.movie_id) AS movie_id,
+       CASE WHEN n.movie_id IS NULL THEN 'only_stored'
+            WHEN s.movie_id IS NULL THEN 'only_recomputed'
+            ELSE 'changed' END AS status,
+       s.rating_count AS stored_count, n.rating_count AS new_count,
+       s.rating_sum AS stored_sum, n.rating_sum AS new_sum,
+       s.unique_rating_count AS stored_unique, n.unique_rating_count AS new_unique
+FROM ({STORED_ROLLUP_SQL}) s FULL OUTER JOIN ({accepted_rows}) n
+  ON s.window_start = n.window_start AND s.movie_id = n.movie_id
+WHERE n.movie_id IS NULL OR s.movie_id IS NULL
+   OR s.rating_count <> n.rating_count
+   OR s.rating_sum IS DISTINCT FROM n.rating_sum
+   OR abs(s.unique_rating_count - n.unique_rating_count) > greatest(2.0, n.unique_rating_count * 0.15)
+"""
+
+
+# Reference SQL (DuckDB): keys where the stored table and the exact recompute differ.
+ROLLUP_DRIFT_SQL = _drift_sql()

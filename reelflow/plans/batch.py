@@ -19,6 +19,7 @@ from reelflow.operators.lateness import late_ratings as late_rating_rows
 from reelflow.operators.messages import keyed_messages as keyed_message_rows
 from reelflow.operators.parse import parse_rating_lines, parse_rating_records
 from reelflow.operators.quality import daily_quality
+from reelflow.operators.reconcile import rollup_drift as drift_rows
 from reelflow.operators.quality import dropped_ratings as dropped_rating_rows
 from reelflow.operators.report import latest, latest_report
 from reelflow.operators.report import report_lines as report_line_rows
@@ -245,6 +246,11 @@ def rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(spark)
 
 
+def rollup_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys where the stored table differs from the exact rollup of the topic."""
+    return drift_rows(_stored(spark, folder), accepted(rollup_contract(spark, folder)))
+
+
 def latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 stored rows with the latest windows."""
     return latest(_stored(spark, folder))
