@@ -111,7 +111,15 @@ def rollup_windows(ratings: DataFrame, mode: str | None = DEFAULT_MODE, exact: b
 
 
 def alert_windows(ratings: DataFrame, settings: AlertSettings = AlertSettings()) -> DataFrame:
-    """Watermarked D-day windows sliding by a day, kept when both thresholds hold."""
+    """Watermarked D-day windows sliding by a day, kept when both thresholds hold.
+
+    Each rating updates the D windows holding it. Summing per day first and
+    sliding over the daily rows (as the batch plan does) would need a chained
+    aggregation, which closes a rating's day - and drops later ratings for
+    it - while wider windows holding that day are still open; only ratings
+    whose own window has closed may be dropped, so the stream slides the
+    ratings themselves.
+    """
     slide = F.window("ts", f"{settings.days} days", "1 day")
     return (
         usable(ratings)
