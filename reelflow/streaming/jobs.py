@@ -276,17 +276,20 @@ def start_alerts(
 
 
 def run_together(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
-    """Wait until every query ends; if one fails, stop the others and raise."""
+    """Wait until every query ends; if one fails, stop the others and raise.
+
+    Waits on these queries only, so other queries of the session are not
+    disturbed.
+    """
     try:
-        while any(q.isActive for q in queries):
+        while True:
             for q in queries:
-                if not q.isActive and q.exception() is not None:
+                if q.exception() is not None:
                     raise q.exception()
-            spark.streams.awaitAnyTermination(poll_seconds)
-            spark.streams.resetTerminated()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            active[0].awaitTermination(poll_seconds)
     finally:
         for q in queries:
             if q.isActive:
@@ -311,7 +314,18 @@ class RatingJob:
               with_alerts: bool = True, with_rollup: bool = True) -> list[StreamingQuery]:
         """``ratings_for(query_name)`` returns the rating stream for one output."""
         m, _, _ = emission(self.mode)
-        queries = []
+        queries: list[StreamingQuery] = []
+        try:
+            self._start_each(ratings_for, titles, store, alert_topic, bounded, with_alerts, with_rollup, m, queries)
+        except Exception:
+            # An output that cannot start must not leave the other one running.
+            for q in queries:
+                q.stop()
+            raise
+        return queries
+
+    def _start_each(self, ratings_for, titles, store, alert_topic, bounded, with_alerts, with_rollup, m,
+                    queries: list[StreamingQuery]) -> None:
         if with_rollup:
             queries.append(
                 start_rollup(
@@ -337,7 +351,6 @@ class RatingJob:
                     bounded,
                 )
             )
-        return queries
 
     def run(self, spark: SparkSession, ratings_for, titles, store, alert_topic, bounded: bool = True,
             with_alerts: bool = True, with_rollup: bool = True) -> None:

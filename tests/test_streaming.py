@@ -156,3 +156,31 @@ def test_batch_retried_after_a_failure_changes_nothing(spark, scratch):
     run(sink).awaitTermination()
     stored = {r.window_start: (r.rating_count, r.rating_sum) for r in store.read(spark).collect()}
     assert stored == {W1: (3, 12), W2: (2, 8), W3: (1, 4)}
+
+
+def test_job_that_cannot_start_leaves_nothing_running(spark, scratch):
+    topic = _stage(spark, scratch, SCRIPT[:2])
+    job = jobs.RatingJob(f"{scratch}/job", mode="C")
+    # A checkpoint left by alerts with other thresholds.
+    jobs.guard_settings(spark, f"{scratch}/job/alerts", {"query": "alerts", "days": 7, "min_count": 3,
+                                                          "min_mean": 3.25})
+    with pytest.raises(ValueError, match="other settings"):
+        job.start(lambda q: jobs.ratings_from_topic(topic.read_stream(spark, q)), _titles(spark),
+                  ParquetRollupStore(f"{scratch}/store"), FolderTopic(f"{scratch}/alerts"), bounded=False)
+    assert spark.streams.active == []
+
+
+def test_one_failing_output_stops_the_other(spark, scratch):
+    topic = _stage(spark, scratch, SCRIPT)
+
+    def fail(batch, batch_id):
+        raise RuntimeError("made-up sink failure")
+
+    ratings = jobs.ratings_from_topic(topic.read_stream(spark))
+    failing = (jobs.rollup_windows(ratings, "A").writeStream.outputMode("update").foreachBatch(fail)
+               .option("checkpointLocation", f"{scratch}/ck1").trigger(processingTime="1 second").start())
+    steady = (ratings.writeStream.format("noop").option("checkpointLocation", f"{scratch}/ck2")
+              .trigger(processingTime="1 second").start())
+    with pytest.raises(Exception, match="made-up sink failure"):
+        jobs.run_together(spark, [failing, steady], poll_seconds=0.5)
+    assert not steady.isActive and not failing.isActive
