@@ -56,12 +56,10 @@ def rest_of_line_titles(title_lines: DataFrame) -> DataFrame:
 def read_title_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalogue file into ``(line_no, line)`` rows.
 
-    Files carry no line numbers, so ``line_no`` is a unique increasing id in
-    file order rather than a dense count.
+    A file carries no line numbers and joins need none, so ``line_no`` is
+    NULL; the rows are usable as the static side of a streaming join.
     """
-    return spark.read.text(path).select(
-        (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line")
-    )
+    return spark.read.text(path).select(F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
 
 
 def matching_titles(titles: DataFrame) -> DataFrame:
