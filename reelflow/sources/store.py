@@ -13,6 +13,7 @@ connection the caller provides.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -111,13 +112,19 @@ class JdbcRollupStore:
         return conform_stored(spark.read.jdbc(self.url, self.table, properties=self.properties))
 
     def upsert(self, new_rows: DataFrame) -> None:
+        """Write ``new_rows`` to a staging table of this call, then merge it
+        into the table and drop it in one transaction.
+
+        ``INSERT ... ON CONFLICT DO UPDATE`` replaces rows by key, so
+        running the same rows again leaves the table unchanged.
+        """
         if self.connect is None:
             raise ValueError("JdbcRollupStore.upsert needs a connection factory")
-        staging = f"{self.table}_staging"
+        staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
         conform_stored(new_rows).write.jdbc(self.url, staging, mode="overwrite", properties=self.properties)
         cols = [f.name for f in STORED_ROLLUP.fields]
         updates = ", ".join(f"{c} = EXCLUDED.{c}" for c in cols if c not in STORE_KEY)
-        statement = (
+        merge = (
             f"INSERT INTO {self.table} ({', '.join(cols)}) "
             f"SELECT {', '.join(cols)} FROM {staging} "
             f"ON CONFLICT ({', '.join(STORE_KEY)}) DO UPDATE SET {updates}"
@@ -125,8 +132,12 @@ class JdbcRollupStore:
         conn = self.connect()
         try:
             cur = conn.cursor()
-            cur.execute(statement)
+            cur.execute(merge)
+            cur.execute(f"DROP TABLE {staging}")
             conn.commit()
+        except Exception:
+            conn.rollback()
+            raise
         finally:
             conn.close()
 
