@@ -25,6 +25,11 @@ from reelflow.schemas import STORE_KEY, STORED_ROLLUP
 from reelflow.session import checkpoint_root
 
 
+# Windows an upsert lists by value to prune the stored table's partitions
+# (one per 30 days of data: 100,000 cover more than 8,000 years).
+MAX_LISTED_WINDOWS = 100_000
+
+
 def conform_stored(rows: DataFrame) -> DataFrame:
     """Cast rollup rows to the stored column types and order."""
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_ROLLUP.fields])
@@ -74,8 +79,7 @@ class ParquetRollupStore:
         checkpoint_root(spark)
         new_rows = conform_stored(new_rows).persist()
         try:
-            touched = new_rows.select("window_start").distinct()
-            existing = self.read(spark).join(touched, "window_start", "left_semi")
+            existing = self._touched_rows(spark, new_rows)
             merged = merge_rows(existing, new_rows).persist()
             try:
                 # Cut the lineage from the files about to be replaced; the
@@ -94,6 +98,20 @@ class ParquetRollupStore:
         finally:
             new_rows.unpersist()
 
+    def _touched_rows(self, spark: SparkSession, new_rows: DataFrame) -> DataFrame:
+        """Stored rows of the windows that ``new_rows`` touch.
+
+        A batch touches one window per 30 days it covers, so up to
+        ``MAX_LISTED_WINDOWS`` of them are listed and read by partition
+        pruning; beyond that, a semi-join on the window finds them.
+        """
+        touched = new_rows.select("window_start").distinct()
+        listed = [r.window_start for r in touched.limit(MAX_LISTED_WINDOWS + 1).collect()]
+        stored = self.read(spark)
+        if len(listed) <= MAX_LISTED_WINDOWS:
+            return stored.where(F.col("window_start").isin(listed))
+        return stored.join(touched, "window_start", "left_semi")
+
 
 @dataclass(frozen=True)
 class JdbcRollupStore:

@@ -34,3 +34,15 @@ def test_keys_compare_as_text(spark):
 
 def test_empty_store_reads_as_empty(spark, scratch):
     assert ParquetRollupStore(f"{scratch}/missing").read(spark).count() == 0
+
+
+def test_upsert_reads_only_touched_windows(spark, scratch):
+    import contextlib
+    import io
+
+    store = ParquetRollupStore(f"{scratch}/store")
+    store.replace_all(_rows(spark, [(0, "1", "a", 1, 1, 1), (100, "1", "c", 3, 3, 3)]))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        store._touched_rows(spark, _rows(spark, [(100, "2", "n", 1, 1, 1)])).explain()
+    assert "(window_start" in out.getvalue().split("PartitionFilters: [", 1)[1].split("]", 1)[0]
