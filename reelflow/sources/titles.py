@@ -53,6 +53,12 @@ def rest_of_line_titles(title_lines: DataFrame) -> DataFrame:
     )
 
 
+def rest_of_line_catalogue(title_lines: DataFrame) -> DataFrame:
+    """The rest-of-line reading with the join key ``movie_key``, so the
+    rollup and the alerts can use it in place of ``parse_title_lines``."""
+    return rest_of_line_titles(title_lines).withColumn("movie_key", trimmed_int(F.col("movie_id")))
+
+
 def read_title_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a catalogue file into ``(line_no, line)`` rows.
 

@@ -25,7 +25,7 @@ from pyspark.sql import SparkSession
 
 from reelflow.session import use_utc
 from reelflow.sources.store import JdbcRollupStore, ParquetRollupStore
-from reelflow.sources.titles import parse_title_lines, read_title_file
+from reelflow.sources.titles import parse_title_lines, read_title_file, rest_of_line_catalogue
 from reelflow.sources.topic import FolderTopic, KafkaTopic
 from reelflow.streaming import jobs
 
@@ -64,6 +64,8 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--mode", default="C", help="A (early results) or C (final results)")
     p.add_argument("--starting-offsets", default="latest", help="Kafka starting offsets on first start")
     p.add_argument("--exact", action="store_true", help="exact distinct raters instead of a sketch")
+    p.add_argument("--titles-rest-of-line", action="store_true",
+                   help="keep everything after the second comma as the title instead of reading CSV")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = p.parse_args(argv)
     args.mode, _, _ = jobs.emission(args.mode)
@@ -86,7 +88,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job.run(
         spark,
         lambda name: jobs.ratings_from_topic(ratings_topic.read_stream(spark, name)),
-        parse_title_lines(read_title_file(spark, args.titles)),
+        (rest_of_line_catalogue if args.titles_rest_of_line else parse_title_lines)(
+            read_title_file(spark, args.titles)
+        ),
         store_from(args.store),
         topic_from(args.alerts),
         bounded=args.once,
