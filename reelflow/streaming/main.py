@@ -40,14 +40,29 @@ def topic_from(spec: str, starting_offsets: str = "latest"):
     return FolderTopic(spec)
 
 
+def _postgres_connect(url: str, user: str, password: str):
+    """A DB-API connection factory for a ``jdbc:postgresql://`` URL, or None
+    when no PostgreSQL driver for Python is installed."""
+    try:
+        import psycopg2 as driver
+    except ImportError:
+        try:
+            import psycopg as driver
+        except ImportError:
+            return None
+    dsn = url[len("jdbc:"):]
+    return lambda: driver.connect(dsn, user=user, password=password)
+
+
 def store_from(spec: str):
     """A Parquet folder, or a JDBC URL with credentials from the environment."""
     if spec.startswith("jdbc:"):
-        props = {
-            "user": os.environ.get("REELFLOW_JDBC_USER", ""),
-            "password": os.environ.get("REELFLOW_JDBC_PASSWORD", ""),
-        }
-        return JdbcRollupStore(spec, properties=props)
+        user = os.environ.get("REELFLOW_JDBC_USER", "")
+        password = os.environ.get("REELFLOW_JDBC_PASSWORD", "")
+        connect = _postgres_connect(spec, user, password) if spec.startswith("jdbc:postgresql:") else None
+        if connect is None:
+            raise SystemExit("a jdbc: store needs a PostgreSQL URL and psycopg2 or psycopg installed")
+        return JdbcRollupStore(spec, properties={"user": user, "password": password}, connect=connect)
     return ParquetRollupStore(spec)
 
 
@@ -78,6 +93,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parse_args(argv)
     spark = spark or SparkSession.builder.appName("reelflow-ratings").getOrCreate()
     use_utc(spark)
+    store = store_from(args.store)
     ratings_topic = topic_from(args.ratings, args.starting_offsets)
     job = jobs.RatingJob(
         args.checkpoints,
@@ -91,7 +107,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         (rest_of_line_catalogue if args.titles_rest_of_line else parse_title_lines)(
             read_title_file(spark, args.titles)
         ),
-        store_from(args.store),
+        store,
         topic_from(args.alerts),
         bounded=args.once,
     )

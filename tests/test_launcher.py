@@ -38,3 +38,8 @@ def test_whole_job_once(spark, scratch):
     assert stored == [(1702944000, 2, 9)]
     alerts = [(r.movie_id, r.rating_count, r.avg_rating) for r in decode_alert_records(FolderTopic(f"{scratch}/alerts").read(spark)).collect()]
     assert alerts == [(1, 2, 4.5)]
+
+
+def test_jdbc_store_without_driver_fails_before_start():
+    with pytest.raises(SystemExit):
+        launcher.store_from("jdbc:mysql://db/ratings")
