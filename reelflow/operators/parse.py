@@ -91,3 +91,6 @@ FROM (SELECT "partition", "offset", "timestamp", decode(value) AS csv,
              string_split(decode(value), ',') AS p
       FROM rating_messages)
 """
+
+# Reference SQL (DuckDB): the typed ratings of every record.
+PARSED_RATINGS_SQL = f"SELECT ts, movie_id, user_id, rating FROM ({RATINGS_FROM_MESSAGES_SQL})"
