@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,7 +24,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already splits into many more partitions and is left as it is. Only the
     columns the query reads cross the exchange.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except PySparkException:
+        # A session without direct access to the plan's partitions (Spark
+        # Connect) reads the input as it is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
