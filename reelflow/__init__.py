@@ -19,7 +19,7 @@ Layout:
 * ``operators`` - the data work: parsing, rollup, alerts, contract check,
   upsert, report, data-quality and lateness side outputs.
 * ``streaming`` - the long-running jobs with watermarks, checkpoints and
-  idempotent sinks.
+  idempotent sinks, and their command-line launcher (``streaming.main``).
 * ``plans`` - named end-to-end queries over a folder of tables.
 """
 
