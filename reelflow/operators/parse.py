@@ -75,22 +75,29 @@ def usable(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("ts").isNotNull() & F.col("movie_id").isNotNull())
 
 
-# Reference SQL (DuckDB) for the parsed ratings of the rating topic, with the
-# record position kept. Used by the tests as an independent statement of the
-# parsing rules.
-RATINGS_FROM_MESSAGES_SQL = r"""
-SELECT "partition", "offset", "timestamp", csv,
-       CASE WHEN regexp_full_match(p[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+def ratings_sql(source: str, keep: str) -> str:
+    """Reference SQL (DuckDB) parsing the ``csv`` text column of ``source``,
+    carrying the columns listed in ``keep``; an independent statement of the
+    parsing rules for the tests."""
+    return rf"""
+SELECT {keep}, csv,
+       CASE WHEN regexp_full_match(p[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
             THEN CAST(try_strptime(p[1], '%Y-%m-%d') AS TIMESTAMP) END AS ts,
        CASE WHEN regexp_full_match(regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[+-]?[0-9]+([.][0-9]+)?')
             THEN TRY_CAST(regexp_extract(regexp_replace(p[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]+') AS INTEGER) END AS movie_id,
        p[3] AS user_id,
        CASE WHEN regexp_full_match(regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[+-]?[0-9]+([.][0-9]+)?')
             THEN TRY_CAST(regexp_extract(regexp_replace(p[4], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '^[+-]?[0-9]+') AS INTEGER) END AS rating
-FROM (SELECT "partition", "offset", "timestamp", decode(value) AS csv,
-             string_split(decode(value), ',') AS p
-      FROM rating_messages)
+FROM (SELECT *, string_split(csv, ',') AS p FROM {source})
 """
 
+
+# Reference SQL (DuckDB): parsed ratings of the rating topic, with the record
+# position kept.
+RATINGS_FROM_MESSAGES_SQL = ratings_sql(
+    '(SELECT "partition", "offset", "timestamp", decode(value) AS csv FROM rating_messages)',
+    '"partition", "offset", "timestamp"',
+)
+
 # Reference SQL (DuckDB): the typed ratings of every record.
 PARSED_RATINGS_SQL = f"SELECT ts, movie_id, user_id, rating FROM ({RATINGS_FROM_MESSAGES_SQL})"

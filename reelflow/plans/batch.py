@@ -16,6 +16,7 @@ from reelflow.operators import anomalies as alerts
 from reelflow.operators.contract import accepted, check_rollup, rejected
 from reelflow.operators.feed import alert_text, decode_alert_records, deduplicated_alerts
 from reelflow.operators.lateness import late_ratings as late_rating_rows
+from reelflow.operators.messages import as_records
 from reelflow.operators.messages import keyed_messages as keyed_message_rows
 from reelflow.operators.parse import parse_rating_lines, parse_rating_records
 from reelflow.operators.quality import daily_quality
@@ -164,6 +165,17 @@ def late_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return late_rating_rows(_records(spark, folder))
 
 
+def late_file_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of the archive that a folder-fed streaming job may drop as
+    late, with ``seq`` their position in replay order."""
+    use_utc(spark)
+    lines = kept_lines(spread(read_table(spark, folder, "rating_file_lines")))
+    late = late_rating_rows(as_records(keyed_message_rows(lines)))
+    return late.select(
+        F.col("offset").alias("seq"), "ts", "movie_id", "window_start", "late_final", "late_early", "late_alert"
+    )
+
+
 # --- rating file archive -----------------------------------------------------
 
 
