@@ -88,3 +88,26 @@ def test_raising_a_threshold_adds_no_alert(spark, lines, count, mean):
     low = {tuple(r) for r in anomalies.detect(ratings, titles, 3, count, mean).collect()}
     high = {tuple(r) for r in anomalies.detect(ratings, titles, 3, count + 1, mean + 0.5).collect()}
     assert high <= low
+
+
+field_text = st.text(alphabet='ab ,"é雪1', max_size=8)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(field_text, field_text, field_text, st.sampled_from([0, 1])), min_size=1, max_size=60))
+def test_catalogue_lines_round_trip_through_csv(spark, rows):
+    import csv
+    import io
+
+    from reelflow.sources.titles import parse_title_lines
+    from tests.builders import title_lines
+
+    lines = []
+    for a, b, c, quote_all in rows:
+        out = io.StringIO()
+        csv.writer(out, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL,
+                   lineterminator="").writerow([a, b, c])
+        lines.append(out.getvalue())
+    got = parse_title_lines(title_lines(spark, lines)).orderBy("line_no").collect()
+    expected = [tuple(v if v != "" else None for v in r[:3]) for r in rows]
+    assert [(r.movie_id, r.year, r.title) for r in got] == expected
