@@ -47,6 +47,22 @@ ALERT_DELAY = "1 day"
 # How often the rollup is written in a continuous run; alerts go out as soon
 # as possible.
 ROLLUP_TRIGGER = "20 seconds"
+# State store implementations bundled with Spark.
+STATE_STORES = {
+    "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def use_state_store(spark: SparkSession, name: str) -> None:
+    """Choose the state store for queries started from now on: ``hdfs``
+    (in memory, Spark's default) or ``rocksdb`` (on local disk, for state
+    larger than executor memory). A query resumed from a checkpoint keeps
+    the store it started with."""
+    try:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORES[name])
+    except KeyError:
+        raise ValueError(f"state store must be one of {sorted(STATE_STORES)}, not {name!r}") from None
 
 
 def emission(mode: str | None) -> tuple[str, str, str]:

@@ -81,6 +81,7 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
     p.add_argument("--exact", action="store_true", help="exact distinct raters instead of a sketch")
     p.add_argument("--titles-rest-of-line", action="store_true",
                    help="keep everything after the second comma as the title instead of reading CSV")
+    p.add_argument("--rocksdb", action="store_true", help="keep streaming state in RocksDB")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     args = p.parse_args(argv)
     args.mode, _, _ = jobs.emission(args.mode)
@@ -93,6 +94,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parse_args(argv)
     spark = spark or SparkSession.builder.appName("reelflow-ratings").getOrCreate()
     use_utc(spark)
+    if args.rocksdb:
+        jobs.use_state_store(spark, "rocksdb")
     store = store_from(args.store)
     ratings_topic = topic_from(args.ratings, args.starting_offsets)
     job = jobs.RatingJob(

@@ -184,3 +184,15 @@ def test_one_failing_output_stops_the_other(spark, scratch):
     with pytest.raises(Exception, match="made-up sink failure"):
         jobs.run_together(spark, [failing, steady], poll_seconds=0.5)
     assert not steady.isActive and not failing.isActive
+
+
+def test_rocksdb_state_store(spark, scratch):
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    jobs.use_state_store(spark, "rocksdb")
+    try:
+        store, _ = _run_rollup(spark, scratch, "C")
+        assert [(r.window_start, r.rating_count) for r in store.read(spark).collect()] == [(W1, 4)]
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+    with pytest.raises(ValueError):
+        jobs.use_state_store(spark, "memory")
