@@ -61,9 +61,9 @@ def _stored(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _seeded_store(spark: SparkSession, folder: str, job: str) -> ParquetRollupStore:
-    """A job-owned copy of the stored table, in a fresh run folder."""
-    store = ParquetRollupStore(f"{run_folder(spark, job)}/rollup_store")
+def _seeded_store(spark: SparkSession, folder: str, root: str) -> ParquetRollupStore:
+    """A job-owned copy of the stored table, in the run folder ``root``."""
+    store = ParquetRollupStore(f"{root}/rollup_store")
     store.replace_all(_stored(spark, folder))
     return store
 
@@ -215,8 +215,9 @@ def replay_rating_archive(file_lines: DataFrame, topic) -> DataFrame:
 def rollup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute the rollup from the whole archive and merge it into a copy
     of the stored table; returns the table afterwards."""
-    store = _seeded_store(spark, folder, "rollup_backfill")
-    backfill_rollup(_file_ratings(spark, folder), _titles(spark, folder), store)
+    root = run_folder(spark, "rollup_backfill")
+    store = _seeded_store(spark, folder, root)
+    backfill_rollup(_file_ratings(spark, folder), _titles(spark, folder), store, f"{root}/rollup_rejects")
     return store.read(spark)
 
 
@@ -253,7 +254,7 @@ def rollup_contract(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the accepted rollup rows into a copy of the stored table."""
-    store = _seeded_store(spark, folder, "rollup_upsert")
+    store = _seeded_store(spark, folder, run_folder(spark, "rollup_upsert"))
     store.upsert(accepted(rollup_contract(spark, folder)))
     return store.read(spark)
 
