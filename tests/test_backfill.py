@@ -51,3 +51,12 @@ def test_backfill_at_scale_within_the_sketch_bound(spark, data_root):
     for key, row in stored.items():
         if key not in expected:
             assert tuple(row) == prior[key]
+
+
+def test_alert_backfill_publishes_every_alert_once(spark, data_root):
+    from reelflow.operators.anomalies import detect
+
+    folder = f"{data_root}/sf0.01"
+    published = [tuple(r) for r in batch.anomaly_backfill(spark, folder).collect()]
+    direct = [tuple(r) for r in detect(batch._file_ratings(spark, folder), batch._titles(spark, folder)).collect()]
+    assert published and sorted(published, key=str) == sorted(direct, key=str)
