@@ -65,3 +65,20 @@ def test_late_ratings_match_running_maximum(spark, seed):
     got = lateness.late_ratings(topic_records(spark, lines)).collect()
     expected = _brute_force_late(lines)
     assert sorted((r.offset, (r.late_final, r.late_early, r.late_alert)) for r in got) == expected
+
+
+def test_replay_publishes_what_it_returns(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from reelflow.plans.batch import replay_rating_archive
+    from reelflow.sources.topic import FolderTopic
+
+    # Made-up archive of two files, one line made only of commas.
+    files = {"a.csv": ["h", "2024-01-01,1,u,5", ",,"], "b.csv": ["h", "2024-01-02,2,u,4", "x"]}
+    topic = FolderTopic(f"{scratch}/topic", "movie-ratings")
+    returned = replay_rating_archive(file_lines(spark, files), topic)
+    sent = topic.read(spark).select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+    assert sorted(tuple(r) for r in sent.collect()) == sorted((r.key, r.value) for r in returned.collect())
+    assert [r.seq for r in returned.orderBy("seq").collect()] == [0, 1, 2]
+    with pytest.raises(ValueError, match="nothing was sent"):
+        replay_rating_archive(file_lines(spark, {}), FolderTopic(f"{scratch}/empty"))
