@@ -82,3 +82,38 @@ def test_replay_publishes_what_it_returns(spark, scratch):
     assert [r.seq for r in returned.orderBy("seq").collect()] == [0, 1, 2]
     with pytest.raises(ValueError, match="nothing was sent"):
         replay_rating_archive(file_lines(spark, {}), FolderTopic(f"{scratch}/empty"))
+
+
+def test_late_ratings_across_partitions(spark):
+    import random
+
+    from reelflow.schemas import TOPIC_RECORD
+
+    rnd = random.Random(7)
+    base = dt.date(2024, 1, 1)
+    ingest = dt.datetime(2026, 3, 2)
+    rows = []
+    # Made-up topic with two partitions whose ingest times interleave and tie.
+    for partition in (0, 1):
+        t = ingest
+        for offset in range(150):
+            t = t + dt.timedelta(seconds=rnd.choice([0, 1, 2]))
+            day = base + dt.timedelta(days=rnd.randint(0, 120))
+            line = f"{day.isoformat()},1,u,3"
+            rows.append((line.split(",")[0].encode(), line.encode(), "t", partition, offset, t, 0))
+    records = spark.createDataFrame(rows, TOPIC_RECORD)
+    got = sorted(((r.partition, r.offset), (r.late_final, r.late_early, r.late_alert))
+                 for r in lateness.late_ratings(records).collect())
+
+    expected = []
+    running = None
+    for _, value, _, partition, offset, ts, _ in sorted(rows, key=lambda r: (r[5], r[3], r[4])):
+        day = dt.date.fromisoformat(value.decode().split(",")[0])
+        running = day if running is None or day > running else running
+        epoch = (day - dt.date(1970, 1, 1)).days
+        end = epoch - epoch % 30 + 30
+        m = (running - dt.date(1970, 1, 1)).days
+        flags = (end <= m - 30, end <= m - 1, epoch + 1 <= m - 1)
+        if flags[2]:
+            expected.append(((partition, offset), flags))
+    assert got == sorted(expected)
