@@ -17,6 +17,7 @@ def test_backfill_twice_gives_the_same_table(spark, scratch):
     ratings = parse_rating_lines(kept_lines(archive), "line")
     titles = parse_title_lines(title_lines(spark, GOLDEN_TITLES))
     store = ParquetRollupStore(f"{scratch}/store")
+    # Made-up stored rows: one the backfill replaces, one it keeps.
     store.replace_all(spark.createDataFrame([(1702944000, "1", "old", 9, 9, 9), (0, "7", "kept", 1, 1, 1)], SCHEMA))
     batch.backfill_rollup(ratings, titles, store, f"{scratch}/rejects")
     once = sorted(tuple(r) for r in store.read(spark).collect())

@@ -61,6 +61,7 @@ def test_strict_date_matches_rule(spark, values):
     assert got == [reference_date(v) for v in values]
 
 
+# Made-up rating lines, some with malformed ratings.
 rating_line = st.tuples(
     st.dates(min_value=dt.date(2023, 12, 1), max_value=dt.date(2024, 2, 28)),
     st.integers(min_value=1, max_value=4),

@@ -7,6 +7,7 @@ SCHEMA = ("window_start long, movie_id string, title string, rating_count int, r
 
 
 def test_statuses(spark):
+    # Made-up stored and recomputed rows.
     stored = spark.createDataFrame([
         (0, "1", "a", 5, 20, 5),      # same
         (0, "2", "b", 5, 20, 20),     # estimate within max(2, 15%) of 19: same

@@ -11,6 +11,7 @@ def _rows(spark, rows):
 
 
 def test_upsert_replaces_and_keeps(spark, scratch):
+    # Made-up stored rows and newer totals for one of their keys.
     store = ParquetRollupStore(f"{scratch}/store")
     store.replace_all(_rows(spark, [(0, "1", "a", 1, 1, 1), (0, "17", "b", 2, 2, 2), (100, "1", "c", 3, 3, 3)]))
     new = _rows(spark, [(0, "17", "b2", 5, 9, 4), (200, "100", "d", 1, 5, 1)])

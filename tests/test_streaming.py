@@ -12,8 +12,8 @@ from reelflow.sources.topic import FolderTopic
 from reelflow.streaming import jobs
 from tests.builders import title_lines, topic_records
 
-# Event dates per batch. Windows start on 2023-12-19 (W1), 2024-01-18 (W2)
-# and 2024-02-17 (W3).
+# Made-up event dates, one topic segment per batch. Windows start on
+# 2023-12-19 (W1), 2024-01-18 (W2) and 2024-02-17 (W3).
 SCRIPT = [
     ["2024-01-01", "2024-01-10"],
     ["2024-01-02"],
