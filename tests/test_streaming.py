@@ -196,3 +196,43 @@ def test_rocksdb_state_store(spark, scratch):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
     with pytest.raises(ValueError):
         jobs.use_state_store(spark, "memory")
+
+
+@pytest.mark.parametrize("mode", ["A", "C"])
+def test_stream_equals_batch_on_ordered_input(spark, scratch, mode):
+    import datetime as dt_
+
+    from reelflow.operators.contract import accepted, check_rollup
+    from reelflow.operators.parse import parse_rating_records
+    from reelflow.operators.rollup import rating_rollup
+    from reelflow.sources.store import conform_stored
+
+    # Made-up ratings in date order over four months, three movies, one segment per week.
+    start = dt_.date(2024, 1, 1)
+    weeks = []
+    for w in range(17):
+        days = [start + dt_.timedelta(days=7 * w + d) for d in range(0, 7, 3)]
+        weeks.append([f"{d.isoformat()},{1 + (i % 3)},u{(w * 7 + i) % 11},{1 + (w + i) % 5}" for i, d in enumerate(days)])
+    topic = FolderTopic(f"{scratch}/topic", "movie-ratings", max_files_per_trigger=1)
+    offset = 0
+    for i, lines in enumerate(weeks):
+        before = set(os.listdir(topic.path)) if os.path.exists(topic.path) else set()
+        topic.publish(topic_records(spark, lines, start_offset=offset).coalesce(1))
+        for f in set(os.listdir(topic.path)) - before:
+            if f.endswith(".parquet"):
+                os.utime(f"{topic.path}/{f}", (1_700_000_000 + i * 10,) * 2)
+        offset += len(lines)
+    titles = parse_title_lines(title_lines(spark, ["1,2000,A", "2,2000,B", "3,2000,C"]))
+    store = ParquetRollupStore(f"{scratch}/store")
+    jobs.start_rollup(jobs.ratings_from_topic(topic.read_stream(spark)), titles, store, f"{scratch}/ck",
+                      f"{scratch}/rejects", mode, bounded=True).awaitTermination()
+
+    all_lines = [line for lines in weeks for line in lines]
+    batch_rows = conform_stored(accepted(check_rollup(rating_rollup(
+        parse_rating_records(topic_records(spark, all_lines)), titles)))).collect()
+    last = dt_.date.fromisoformat(all_lines[-1].split(",")[0])
+    max_s = (last - dt_.date(1970, 1, 1)).days * 86400
+    expected = {tuple(r) for r in batch_rows
+                if mode == "A" or r.window_start + 30 * 86400 <= max_s - 30 * 86400}
+    assert expected
+    assert {tuple(r) for r in store.read(spark).collect()} == expected
