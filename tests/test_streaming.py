@@ -236,3 +236,46 @@ def test_stream_equals_batch_on_ordered_input(spark, scratch, mode):
                 if mode == "A" or r.window_start + 30 * 86400 <= max_s - 30 * 86400}
     assert expected
     assert {tuple(r) for r in store.read(spark).collect()} == expected
+
+
+@pytest.mark.parametrize("days", [1, 3])
+def test_alert_stream_equals_batch_on_ordered_input(spark, scratch, days):
+    import datetime as dt_
+
+    from reelflow.operators.anomalies import detect
+    from reelflow.operators.parse import parse_rating_records
+
+    # Made-up ratings in date order: bursts of two to four ratings a day for three movies.
+    start = dt_.date(2024, 1, 1)
+    segments = []
+    for w in range(6):
+        lines = []
+        for d in range(7):
+            day = start + dt_.timedelta(days=7 * w + d)
+            for i in range(2 + (w + d) % 3):
+                lines.append(f"{day.isoformat()},{1 + (d + i) % 3},u{i},{1 + (w * d + i) % 5}")
+        segments.append(lines)
+    topic = FolderTopic(f"{scratch}/topic", "movie-ratings", max_files_per_trigger=1)
+    offset = 0
+    for i, lines in enumerate(segments):
+        before = set(os.listdir(topic.path)) if os.path.exists(topic.path) else set()
+        topic.publish(topic_records(spark, lines, start_offset=offset).coalesce(1))
+        for f in set(os.listdir(topic.path)) - before:
+            if f.endswith(".parquet"):
+                os.utime(f"{topic.path}/{f}", (1_700_000_000 + i * 10,) * 2)
+        offset += len(lines)
+    titles = parse_title_lines(title_lines(spark, ["1,2000,A", "2,2000,B", "3,2000,C"]))
+    alert_topic = FolderTopic(f"{scratch}/alerts", "movie-rating-alerts")
+    # The shipped minimum count for one-day windows; wider windows hold more ratings.
+    min_count = 2 if days == 1 else 3
+    settings = jobs.AlertSettings(days, min_count, 3.0)
+    jobs.start_alerts(jobs.ratings_from_topic(topic.read_stream(spark)), titles, alert_topic,
+                      f"{scratch}/ck", settings, bounded=True).awaitTermination()
+
+    all_lines = [line for lines in segments for line in lines]
+    last = dt_.datetime.fromisoformat(all_lines[-1].split(",")[0])
+    batch_rows = detect(parse_rating_records(topic_records(spark, all_lines)), titles, days, min_count, 3.0).collect()
+    expected = sorted(tuple(r) for r in batch_rows if r.period_end <= last - dt_.timedelta(days=1))
+    got = sorted(tuple(r) for r in decode_alert_records(alert_topic.read(spark)).drop("partition", "offset").collect())
+    assert expected
+    assert got == expected
