@@ -263,7 +263,9 @@ def start_rollup(
     """Start the rollup query; rows are upserted into ``store``."""
     m, _, output = emission(mode)
     spark = ratings.sparkSession
-    guard_settings(spark, checkpoint, {"query": "rollup", "mode": m, "exact": exact})
+    # The sketch's precision fixes the layout of its state, so it is part of the settings.
+    guard_settings(spark, checkpoint, {"query": "rollup", "mode": m, "exact": exact,
+                                       "rsd": None if exact else DEFAULT_RSD})
     writer = (
         rollup_windows(ratings, m, exact)
         .writeStream.queryName(query_name)
