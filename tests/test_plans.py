@@ -39,3 +39,13 @@ def test_lateness_never_shuffles_the_ratings(spark, data_root):
     plan = _plan(batch.late_ratings(spark, f"{data_root}/sf0.01"))
     assert "Exchange hashpartitioning" not in plan.split("BroadcastExchange")[0], plan
     assert plan.count("BroadcastHashJoin") == 3
+
+
+def test_spread_only_under_partitioned_inputs(spark, scratch):
+    from reelflow.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(1000).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
