@@ -43,3 +43,14 @@ def test_whole_job_once(spark, scratch):
 def test_jdbc_store_without_driver_fails_before_start():
     with pytest.raises(SystemExit):
         launcher.store_from("jdbc:mysql://db/ratings")
+
+
+def test_batch_query_command_writes_parquet(spark, scratch, data_root):
+    from reelflow.plans import batch
+    from reelflow.plans import main as batch_main
+
+    folder = f"{data_root}/sf0.001"
+    batch_main.main(["rollup", folder, "--output", f"{scratch}/rollup"], spark=spark)
+    written = spark.read.parquet(f"{scratch}/rollup")
+    assert written.exceptAll(batch.rollup(spark, folder)).count() == 0
+    assert batch.rollup(spark, folder).exceptAll(written).count() == 0
