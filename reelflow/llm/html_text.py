@@ -110,20 +110,27 @@ def page_tokens(html: str) -> Counter:
 def main_text(html: str, template: set[int]) -> str:
     """The text of the slots: one line per block, with single blanks.
 
-    Where the page marks its article, only that counts.
+    A block is left out when all its text belongs to the template. Where the
+    page marks its article, only that counts.
     """
-    blocks: dict[bool, list[list[str]]] = {True: [], False: []}
-    open_block = dict.fromkeys(blocks, False)
+    lines: dict[bool, list[str]] = {True: [], False: []}
+    block: dict[bool, list[str]] = {True: [], False: []}
+    filled = {True: False, False: False}
+
+    def close() -> None:
+        for main, parts in block.items():
+            if filled[main]:
+                lines[main].append(" ".join(unescape("".join(parts)).split()))
+            parts.clear()
+            filled[main] = False
+
     for run in runs(html):
         if run.new_block:
-            open_block = dict.fromkeys(blocks, False)
-        if run.furniture or (run.text != " " and _text_token(run) in template):
-            continue
-        if not open_block[run.main]:
-            blocks[run.main].append([])
-            open_block[run.main] = True
-        blocks[run.main][-1].append(run.text)
-    lines = {main: [" ".join(unescape("".join(b)).split()) for b in found] for main, found in blocks.items()}
+            close()
+        if not run.furniture:
+            block[run.main].append(run.text)
+            filled[run.main] |= run.text != " " and _text_token(run) not in template
+    close()
     return "\n".join(line for line in (lines[True] if any(lines[True]) else lines[False]) if line)
 
 

@@ -9,6 +9,7 @@ agree on a band of samples are candidates, which are then compared exactly.
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ RARE = 0.01
 LEAST_IDF = 0.8
 
 # Draws for the sampling, per sample and per shingle hash modulo the table's width.
-_DRAWS = 1 << 16
+_DRAWS = 1 << 14
 
 
 class _Sampler:
@@ -67,6 +68,12 @@ class _Sampler:
         return mixed(shingles[best] + step.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
+@cache
+def _sampler() -> _Sampler:
+    """One table of draws for all tasks of a process."""
+    return _Sampler()
+
+
 def _idf(texts: DataFrame) -> np.ndarray:
     """Idf by cell of the shingle hash, from the document frequencies over all texts."""
     def count(batches):
@@ -101,7 +108,7 @@ def _weights(shingles: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.nd
 def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """Per document: a digest of its words, its bands, and the samples' lowest four bits."""
     def run(batches):
-        sampler = _Sampler()
+        sampler = _sampler()
         factor = mixed(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
             digests, bands, bits = [], [], []

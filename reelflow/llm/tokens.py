@@ -15,7 +15,7 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 #: Pieces remembered by a task, and the longest piece worth remembering.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 64
 
 

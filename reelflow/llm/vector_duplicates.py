@@ -85,6 +85,8 @@ def _leaves(vectors: np.ndarray, seed: int) -> Iterator[np.ndarray]:
 
 def _unit(lists: pa.Array) -> np.ndarray:
     """Vectors as rows of length 1, in double precision."""
+    if not len(lists):
+        return np.zeros((0, 1))
     vectors = lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -99,7 +101,7 @@ def _candidate_branches(nodes: DataFrame, trees: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            vectors = _unit(batch.column(1)) if batch.num_rows else np.zeros((0, 1))
+            vectors = _unit(batch.column(1))
             for tree in range(trees):
                 for branch, rows in _branches(vectors, splits[tree], depth):
                     yield pa.RecordBatch.from_arrays(
