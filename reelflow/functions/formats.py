@@ -16,8 +16,7 @@ ALERT_JSON_OPTIONS = {
     "ignoreNullFields": "true",
 }
 ALERT_FIELDS = [f.name for f in ALERT.fields]
-# Reading accepts any ISO-8601 instant (with or without fraction, Z or an
-# offset); text without an offset is read as UTC.
+# Reading accepts any ISO-8601 instant (with or without fraction, Z or an offset).
 ALERT_READ_OPTIONS = {"timeZone": "UTC"}
 
 # Separator between report columns: a tab with a space on each side.
@@ -35,8 +34,14 @@ def alert_json(*cols: Column) -> Column:
     return F.to_json(F.struct(*cols), ALERT_JSON_OPTIONS)
 
 
-def _json_type(variant: Column, field: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
+# A full ISO-8601 instant, with or without a fraction.
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+# Types that a JSON number has as a variant.
+NUMBER_PATTERN = "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+
+
+def _json_type(variant: Column, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
 
 
 def decode_alert(text: Column) -> Column:
@@ -48,18 +53,30 @@ def decode_alert(text: Column) -> Column:
     ignored.
     """
     parsed = F.from_json(text, ALERT, ALERT_READ_OPTIONS)
-    variant = F.try_parse_json(text)
-    is_object = F.schema_of_variant(variant).startswith("OBJECT")
-    # from_json turns a JSON number into text for a string field; a title
-    # must be a JSON string.
-    title = F.when(_json_type(variant, "title") == F.lit("STRING"), parsed["title"])
+    # The parser ignores what follows the object. As the first of two items
+    # the text must be complete, with nothing behind it.
+    variant = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    is_object = (
+        _json_type(variant, "$[0]").startswith("OBJECT")
+        & (F.try_variant_get(variant, "$[1]", "int") == 0)
+        & F.try_variant_get(variant, "$[2]", "variant").isNull()
+    )
+
+    def of_string(field: str) -> Column:
+        """The field where it is a JSON string; from_json also converts numbers."""
+        return F.when(_json_type(variant, f"$[0].{field}") == F.lit("STRING"), parsed[field])
+
+    def of_instant(field: str) -> Column:
+        written = F.try_variant_get(variant, f"$[0].{field}", "string")
+        return F.when(written.rlike(INSTANT_PATTERN), of_string(field))
+
     fields = {
-        "period_start": parsed["period_start"],
-        "period_end": parsed["period_end"],
-        "title": title,
+        "period_start": of_instant("period_start"),
+        "period_end": of_instant("period_end"),
+        "title": of_string("title"),
         "movie_id": parsed["movie_id"],
         "rating_count": parsed["rating_count"],
-        "avg_rating": parsed["avg_rating"],
+        "avg_rating": F.when(_json_type(variant, "$[0].avg_rating").rlike(NUMBER_PATTERN), parsed["avg_rating"]),
     }
     return F.struct(
         *[

@@ -68,13 +68,15 @@ def lenient_int(text: Column) -> Column:
     ``try_cast`` already trims characters of code 32 or below and reads a
     signed integer, so it settles the common case without a regular
     expression; only text it rejects is tried as a number with a fraction.
+    It would trim a DEL character (code 127) too, which makes a value malformed.
     """
     stripped = strip_edge_controls(text)
     with_fraction = F.when(
         stripped.rlike(DECIMAL_PATTERN),
         F.regexp_extract(stripped, INTEGER_PART_PATTERN, 0).try_cast("int"),
     )
-    return F.coalesce(text.try_cast("int"), with_fraction)
+    plain = F.when(~text.contains("\x7f"), text.try_cast("int"))
+    return F.coalesce(plain, with_fraction)
 
 
 def trimmed_int(text: Column) -> Column:

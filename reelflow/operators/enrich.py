@@ -14,14 +14,20 @@ from pyspark.sql import functions as F
 
 from reelflow.sources.titles import matching_titles
 
-# Catalogue lines allowed on the broadcast side of a join (a few MB of
-# movie ids and titles).
+# Catalogue lines allowed on the broadcast side of a join.
 MAX_BROADCAST_TITLES = 2_000_000
 
 
+# Bytes allowed on the broadcast side: text as UTF-8, other values as 8 bytes.
+MAX_BROADCAST_BYTES = 100_000_000
+
+
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` (reads at most one row more)."""
+    size = sum((F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(8)
+                for name, kind in df.dtypes), F.lit(0))
+    found = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return found.rows <= max_rows and (found.bytes or 0) <= MAX_BROADCAST_BYTES
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

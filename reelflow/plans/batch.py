@@ -26,7 +26,7 @@ from reelflow.operators.report import latest, latest_report
 from reelflow.operators.report import report_lines as report_line_rows
 from reelflow.operators.rollup import rating_rollup
 from reelflow.schemas import STORED_ROLLUP
-from reelflow.session import run_folder, use_utc
+from reelflow.session import checkpoint_root, run_folder, use_utc
 from reelflow.sources.rating_files import kept_lines
 from reelflow.sources.store import ParquetRollupStore
 from reelflow.sources.tables import read_table, spread
@@ -194,7 +194,9 @@ def rating_file_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the archive into a rating topic and return what was published."""
     use_utc(spark)
     topic = FolderTopic(f"{run_folder(spark, 'rating_file_replay')}/rating_topic", "movie-ratings")
-    return replay_rating_archive(read_table(spark, folder, "rating_file_lines"), topic)
+    replay_rating_archive(read_table(spark, folder, "rating_file_lines"), topic)
+    return topic.read(spark).select(
+        F.col("offset").alias("seq"), F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def replay_rating_archive(file_lines: DataFrame, topic) -> DataFrame:
@@ -208,7 +210,7 @@ def replay_rating_archive(file_lines: DataFrame, topic) -> DataFrame:
     # Numbering is deterministic (file name, line number), so the returned
     # rows equal the published ones without materialising them twice.
     messages = keyed_message_rows(kept_lines(file_lines))
-    topic.publish(messages.orderBy("seq"))
+    topic.publish(messages)
     return messages
 
 
@@ -224,6 +226,7 @@ def rollup_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_rollup(ratings: DataFrame, titles: DataFrame, store, rejects_path: str | None = None) -> None:
     """Rollup (approximate distinct raters) over all windows, checked against
     the table contract; accepted rows are upserted, rejected rows set aside."""
+    checkpoint_root(ratings.sparkSession)
     checked = check_rollup(rating_rollup(ratings, titles, exact=False)).checkpoint()
     if rejects_path:
         rejected(checked).write.mode("overwrite").parquet(rejects_path)

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.schemas import STORE_KEY, STORED_ROLLUP
-from reelflow.session import checkpoint_root
 
 
 # Windows an upsert lists by value to prune the stored table's partitions
@@ -48,9 +47,24 @@ def merge_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParquetRollupStore:
+    """The table as a folder, for one writer at a time.
+
+    Spark deletes a window's old files before it moves the new ones in. So an
+    upsert first writes the merged windows whole to a pending folder beside
+    the table. If it is cut short after that, readers take those windows from
+    the pending folder, and the next upsert finishes the job.
+    """
+
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
+        rows = self._table(spark)
+        for pending in self._unfinished(spark):
+            merged = spark.read.schema(STORED_ROLLUP).parquet(pending)
+            rows = rows.join(merged.select("window_start").distinct(), "window_start", "left_anti").unionByName(merged)
+        return rows
+
+    def _table(self, spark: SparkSession) -> DataFrame:
         try:
             df = spark.read.schema(STORED_ROLLUP).parquet(self.path)
         except AnalysisException:
@@ -61,55 +75,70 @@ class ParquetRollupStore:
         """Write ``rows`` as the whole table (used to seed a store).
 
         The table holds one row per key; copies of a row are written once.
-        Clustering by window first gives one file per window, and the
-        de-duplication by key reuses that clustering.
         """
+        self._write(conform_stored(rows).dropDuplicates(STORE_KEY), "static")
+
+    def _write(self, rows: DataFrame, overwrite: str) -> None:
+        """Write windows; adaptive execution gives a large one several tasks and small ones few files."""
         (
-            conform_stored(rows)
-            .repartition("window_start")
-            .dropDuplicates(STORE_KEY)
+            rows.hint("rebalance", "window_start")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", overwrite)
             .partitionBy("window_start")
             .parquet(self.path)
         )
 
+    def _folder(self, spark: SparkSession, path: str):
+        """A path and its file system, as Spark's own writers see them."""
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+    def _unfinished(self, spark: SparkSession) -> list[str]:
+        """Pending folders that were written whole but not marked as merged into the table."""
+        files, root = self._folder(spark, f"{self.path}_pending")
+        if not files.exists(root):
+            return []
+        paths = [status.getPath().toString() for status in files.listStatus(root)]
+        marks = [(p, self._folder(spark, f"{p}/_SUCCESS")[1], self._folder(spark, f"{p}/_MERGED")[1]) for p in paths]
+        return sorted(p for p, written, merged in marks if files.exists(written) and not files.exists(merged))
+
     def upsert(self, new_rows: DataFrame) -> None:
-        """Merge ``new_rows`` into the table by key, rewriting touched windows."""
+        """Merge ``new_rows`` into the table by key, rewriting touched windows.
+
+        Rows with a NULL and rows that share a key are refused, as a database
+        table would refuse them.
+        """
         spark = new_rows.sparkSession
-        checkpoint_root(spark)
+        for pending in self._unfinished(spark):
+            self._write(spark.read.schema(STORED_ROLLUP).parquet(pending), "dynamic")
+            files, mark = self._folder(spark, f"{pending}/_MERGED")
+            files.create(mark).close()
         new_rows = conform_stored(new_rows).persist()
+        pending = f"{self.path}_pending/{uuid.uuid4().hex}"
         try:
-            existing = self._touched_rows(spark, new_rows)
-            merged = merge_rows(existing, new_rows).persist()
-            try:
-                # Cut the lineage from the files about to be replaced; the
-                # persisted rows are written to the checkpoint without being
-                # computed twice.
-                frozen = merged.checkpoint()
-            finally:
-                merged.unpersist()
-            (
-                frozen.repartition("window_start")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("window_start")
-                .parquet(self.path)
-            )
+            merge_rows(self._touched_rows(spark, new_rows), new_rows).write.parquet(pending)
         finally:
             new_rows.unpersist()
+        self._write(spark.read.schema(STORED_ROLLUP).parquet(pending), "dynamic")
+        files, folder = self._folder(spark, pending)
+        files.delete(folder, True)
 
     def _touched_rows(self, spark: SparkSession, new_rows: DataFrame) -> DataFrame:
-        """Stored rows of the windows that ``new_rows`` touch.
+        """Stored rows of the windows that ``new_rows`` touch, after checking the new rows.
 
         A batch touches one window per 30 days it covers, so up to
         ``MAX_LISTED_WINDOWS`` of them are listed and read by partition
         pruning; beyond that, a semi-join on the window finds them.
         """
-        touched = new_rows.select("window_start").distinct()
-        listed = [r.window_start for r in touched.limit(MAX_LISTED_WINDOWS + 1).collect()]
-        stored = self.read(spark)
+        incomplete = sum((F.col(f.name).isNull().cast("int") for f in STORED_ROLLUP.fields), F.lit(0)) > 0
+        touched = new_rows.groupBy("window_start").agg(
+            ((F.count(F.lit(1)) > F.count_distinct("movie_id")) | F.bool_or(incomplete)).alias("refused"))
+        listed = touched.orderBy(F.desc("refused")).limit(MAX_LISTED_WINDOWS + 1).collect()
+        if listed and listed[0].refused:
+            raise ValueError(f"rows of window {listed[0].window_start} hold a NULL or share a key")
+        stored = self._table(spark)
         if len(listed) <= MAX_LISTED_WINDOWS:
-            return stored.where(F.col("window_start").isin(listed))
+            return stored.where(F.col("window_start").isin([r.window_start for r in listed]))
         return stored.join(touched, "window_start", "left_semi")
 
 

@@ -15,22 +15,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Session setting: spread scans of fewer partitions than this over as many. Unset, scans stay as they are.
+INPUT_PARTITIONS = "spark.reelflow.inputPartitions"
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than there are cores.
+    """Round-robin a scan that yields fewer partitions than asked for.
 
     A table written as a few large row groups is read by a few tasks, which
-    would also run all parsing and partial aggregation. Below the session's
-    default parallelism the rows are spread before any work; a large input
-    already splits into many more partitions and is left as it is. Only the
-    columns the query reads cross the exchange.
+    would also run all parsing and partial aggregation. Spreading costs a
+    shuffle of the raw input, so it happens only where ``min_partitions`` or
+    the session setting ``spark.reelflow.inputPartitions`` asks for it.
     """
+    target = min_partitions or int(df.sparkSession.conf.get(INPUT_PARTITIONS, "0"))
+    if not target:
+        return df
     try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except PySparkException:
         # A session without direct access to the plan's partitions (Spark
         # Connect) reads the input as it is.
         return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
+    return df.repartition(target) if partitions < target else df

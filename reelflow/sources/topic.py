@@ -131,7 +131,8 @@ def _as_record(df: DataFrame, topic: str) -> DataFrame:
     """Give published messages the topic's record schema.
 
     A folder has no broker to assign partitions and offsets, so a published
-    segment carries partition 0, no offset and the publish time.
+    segment carries partition 0 and the publish time. Messages numbered by
+    ``seq`` keep that as their offset, others have none.
     """
     cols = {f.name: f for f in TOPIC_RECORD.fields}
     present = set(df.columns)
@@ -139,6 +140,8 @@ def _as_record(df: DataFrame, topic: str) -> DataFrame:
     for name, f in cols.items():
         if name in present:
             exprs.append(F.col(name).cast(f.dataType).alias(name))
+        elif name == "offset" and "seq" in present:
+            exprs.append(F.col("seq").cast(f.dataType).alias(name))
         elif name == "topic":
             exprs.append(F.lit(topic).alias(name))
         elif name == "partition":

@@ -32,7 +32,7 @@ from reelflow.functions.formats import alert_json
 from reelflow.operators.anomalies import ALERT_COLUMNS, passes
 from reelflow.operators.contract import accepted, check_rollup, rejected
 from reelflow.operators.enrich import title_side, with_titles
-from reelflow.operators.parse import parse_rating_lines, parse_rating_records, usable
+from reelflow.operators.parse import parse_rating_lines, parse_rating_records
 from reelflow.operators.rollup import DEFAULT_RSD, ROLLUP_COLUMNS
 from reelflow.sources.rating_files import strip_line_break
 
@@ -97,35 +97,58 @@ def ratings_from_file_lines(lines: DataFrame) -> DataFrame:
 # --- aggregations -------------------------------------------------------------
 
 
+def on_time(ratings: DataFrame, delay: str) -> DataFrame:
+    """Ratings with a movie id, under a watermark that every dated rating advances.
+
+    The observation keeps Spark from dropping ratings without a movie id
+    before the watermark has seen them.
+    """
+    dated = ratings.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
+    return dated.observe("dated_ratings", F.count(F.lit(1)).alias("ratings")).where(F.col("movie_id").isNotNull())
+
+
 def rollup_windows(ratings: DataFrame, mode: str | None = DEFAULT_MODE, exact: bool = False,
                    rsd: float = DEFAULT_RSD) -> DataFrame:
     """Watermarked 30-day rollup per movie, before the title join.
 
-    ``exact`` keeps every distinct rater of a group in state
-    (``size(collect_set)``); the default keeps a fixed-size HyperLogLog++
-    sketch instead.
+    The default counts raters with a fixed-size HyperLogLog++ sketch.
+    ``exact`` gives one row per rater instead, which spreads a popular movie's
+    state over its raters; ``rater_totals`` adds them up in the batch that
+    closes the window. It needs final results, as only then all raters of a
+    window come together.
     """
-    _, delay, _ = emission(mode)
-    distinct = F.size(F.collect_set("user_id")) if exact else F.approx_count_distinct("user_id", rsd)
+    m, delay, _ = emission(mode)
+    if exact and m != "C":
+        raise ValueError("exact distinct raters need mode 'C' (final results)")
+    keys = [F.window("ts", ROLLUP_WINDOW).alias("window"), "movie_id"]
+    measures = [F.count(F.lit(1)).alias("rating_count"), F.sum("rating").cast("long").alias("rating_sum")]
+    if exact:
+        keys.append("user_id")
+    else:
+        measures.append(F.approx_count_distinct("user_id", rsd).cast("long").alias("unique_rating_count"))
     return (
-        usable(ratings)
-        .withWatermark("ts", delay)
-        .groupBy(F.window("ts", ROLLUP_WINDOW).alias("window"), "movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("rating_count"),
-            F.sum("rating").cast("long").alias("rating_sum"),
-            distinct.cast("long").alias("unique_rating_count"),
-        )
+        on_time(ratings, delay)
+        .groupBy(*keys)
+        .agg(*measures)
         .select(
             F.unix_seconds(F.col("window.start")).alias("window_start"),
             "movie_id",
             "rating_count",
             "rating_sum",
-            "unique_rating_count",
+            "user_id" if exact else "unique_rating_count",
         )
     )
 
 
+def rater_totals(raters: DataFrame) -> DataFrame:
+    """Rollup rows from one row per window, movie and rater. Ratings without a user count, but not as a rater."""
+    return raters.groupBy("window_start", "movie_id").agg(
+        F.sum("rating_count").alias("rating_count"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.count("user_id").alias("unique_rating_count"),
+    )
+
+
 def alert_windows(ratings: DataFrame, settings: AlertSettings = AlertSettings()) -> DataFrame:
     """Watermarked D-day windows sliding by a day, kept when both thresholds hold.
 
@@ -138,8 +161,7 @@ def alert_windows(ratings: DataFrame, settings: AlertSettings = AlertSettings())
     """
     slide = F.window("ts", f"{settings.days} days", "1 day")
     return (
-        usable(ratings)
-        .withWatermark("ts", ALERT_DELAY)
+        on_time(ratings, ALERT_DELAY)
         .groupBy(slide.alias("window"), "movie_id")
         .agg(F.count(F.lit(1)).alias("rating_count"), F.avg("rating").alias("avg_rating"))
         .where(passes(settings.min_count, settings.min_mean))
@@ -172,31 +194,27 @@ class RollupSink:
         self.changes_path = changes_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.changes_path:
-            batch.persist()
+        if "user_id" in batch.columns:
+            batch = rater_totals(batch)
+        rows = with_titles(batch, self.titles).select(*ROLLUP_COLUMNS)
+        checked = check_rollup(rows).persist()
         try:
+            # One pass tells whether the batch closed any window at all
+            # (a final-mode batch often closes none) and whether any row
+            # breaks the contract.
+            counts = checked.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(~F.col("accepted")).alias("rejected"),
+            ).first()
+            if counts["rows"] == 0:
+                return
+            if counts["rejected"]:
+                self._write_batch(rejected(checked), batch_id, self.rejects_path)
             if self.changes_path:
-                self._write_batch(batch, batch_id, self.changes_path)
-            rows = with_titles(batch, self.titles).select(*ROLLUP_COLUMNS)
-            checked = check_rollup(rows).persist()
-            try:
-                # One pass tells whether the batch closed any window at all
-                # (a final-mode batch often closes none) and whether any row
-                # breaks the contract.
-                counts = checked.agg(
-                    F.count(F.lit(1)).alias("rows"),
-                    F.count_if(~F.col("accepted")).alias("rejected"),
-                ).first()
-                if counts["rows"] == 0:
-                    return
-                if counts["rejected"]:
-                    self._write_batch(rejected(checked), batch_id, self.rejects_path)
-                self.store.upsert(accepted(checked))
-            finally:
-                checked.unpersist()
+                self._write_batch(accepted(checked), batch_id, self.changes_path)
+            self.store.upsert(accepted(checked))
         finally:
-            if self.changes_path:
-                batch.unpersist()
+            checked.unpersist()
 
     @staticmethod
     def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
@@ -265,7 +283,7 @@ def start_rollup(
     spark = ratings.sparkSession
     # The sketch's precision fixes the layout of its state, so it is part of the settings.
     guard_settings(spark, checkpoint, {"query": "rollup", "mode": m, "exact": exact,
-                                       "rsd": None if exact else DEFAULT_RSD})
+                                       "rsd": "per rater" if exact else DEFAULT_RSD})
     writer = (
         rollup_windows(ratings, m, exact)
         .writeStream.queryName(query_name)
@@ -301,10 +319,11 @@ def run_together(spark: SparkSession, queries: list[StreamingQuery], poll_second
     """
     try:
         while True:
+            # Listed before looking for failures, so that one that comes in between is still seen.
+            active = [q for q in queries if q.isActive]
             for q in queries:
                 if q.exception() is not None:
                     raise q.exception()
-            active = [q for q in queries if q.isActive]
             if not active:
                 return
             active[0].awaitTermination(poll_seconds)

@@ -63,3 +63,19 @@ def test_any_iso_instant_is_read(spark):
         (D(2024, 1, 5), D(2024, 1, 6), 1),
         (D(2024, 1, 5, 0, 0, 0, 123456), None, 2),
     ]
+
+
+def test_fields_of_another_json_type_are_null(spark):
+    # Made-up messages: numbers and short dates as instants, text as a mean, text behind the object.
+    good = '"period_end":"2024-01-05T00:00:00.000Z"'
+    values = [
+        ('{"period_start":1704412800,' + good + '}', False, True, None),
+        ('{"period_start":"2024",' + good + '}', False, True, None),
+        ('{"period_start":"2024-01-05",' + good + ',"avg_rating":"NaN"}', False, True, None),
+        ('{"period_start":"2024-01-05T00:00:00Z",' + good + ',"avg_rating":3}', True, True, 3.0),
+        ('{"period_start":"2024-01-05T01:00:00+01:00","avg_rating":2.5}', True, False, 2.5),
+        ('{' + good + '} x', False, False, None), ('{' + good + '},0', False, False, None), ('7', False, False, None),
+    ]
+    df = spark.createDataFrame([(i, v[0]) for i, v in enumerate(values)], "i int, value string").orderBy("i")
+    got = [(r.period_start is not None, r.period_end is not None, r.avg_rating) for r in decode_alert_values(df).collect()]
+    assert got == [v[1:] for v in values]

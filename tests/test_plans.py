@@ -46,6 +46,7 @@ def test_spread_only_under_partitioned_inputs(spark, scratch):
 
     cores = spark.sparkContext.defaultParallelism
     narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(narrow, cores).rdd.getNumPartitions() == cores
     wide = spark.range(1000).repartition(cores * 2)
-    assert spread(wide) is wide
+    assert spread(wide, cores) is wide
+    assert spread(narrow) is narrow

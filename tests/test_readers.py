@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from reelflow.operators.parse import parse_rating_lines
 from reelflow.sources.rating_files import read_rating_folder, read_rating_folder_stream
 from reelflow.sources.titles import parse_title_lines, read_title_file
@@ -34,7 +36,24 @@ def test_rating_folder_stream_takes_each_file_once(spark, scratch):
          .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sorted(r.line for r in spark.table("folder_lines").collect()) == ["2024-01-01,1,u1,5", "2024-01-02,2,u1,5"]
-    assert sum(p["numInputRows"] for p in q.recentProgress) == 2
+    # Both lines of each file are read once, the first one is left out.
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 4
+
+
+@pytest.mark.parametrize("block", ["64m", "100"])
+def test_rating_folder_loses_no_line(spark, scratch, block):
+    # Made-up rating lines with odd characters, in a file that several tasks read.
+    kept = ["2024-01-01,1,u\x01,5", "2024-01-02,2,a\rb,3", ""] + [f"2024-01-03,3,u{i},4" for i in range(60)]
+    _write(scratch, "a.csv", "\n" + "\n".join(kept) + "\n", 1_700_000_000)
+    _write(scratch, "b.csv", "only a header", 1_700_000_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+    try:
+        rows = read_rating_folder(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r.line_no for r in rows}) == len(rows)
+    assert [r.line for r in sorted(rows, key=lambda r: r.line_no)] == kept
 
 
 def test_title_file(spark, scratch):

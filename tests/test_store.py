@@ -1,5 +1,7 @@
 """The stored table: upserts replace by key, replays change nothing."""
 
+import pytest
+
 from reelflow.sources.store import ParquetRollupStore, merge_rows
 
 SCHEMA = ("window_start long, movie_id string, title string, rating_count int, rating_sum int, "
@@ -47,3 +49,24 @@ def test_upsert_reads_only_touched_windows(spark, scratch):
     with contextlib.redirect_stdout(out):
         store._touched_rows(spark, _rows(spark, [(100, "2", "n", 1, 1, 1)])).explain()
     assert "(window_start" in out.getvalue().split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def _row(window, movie, count):
+    return (window, movie, "T", count, count, count)
+
+
+def test_an_upsert_cut_short_loses_nothing(spark, scratch):
+    store = ParquetRollupStore(f"{scratch}/store")
+    store.replace_all(_rows(spark, [_row(2592000, "1", 3)]))
+    # As after a kill while Spark replaces window 0: its files are gone, the merged rows are still pending.
+    _rows(spark, [_row(0, "1", 9), _row(0, "2", 2)]).write.parquet(f"{scratch}/store_pending/made-up")
+    expected = {_row(0, "1", 9), _row(0, "2", 2), _row(2592000, "1", 3)}
+    assert {tuple(r) for r in store.read(spark).collect()} == expected
+    store.upsert(_rows(spark, [_row(2592000, "7", 4)]))
+    assert {tuple(r) for r in store.read(spark).collect()} == expected | {_row(2592000, "7", 4)}
+
+
+@pytest.mark.parametrize("rows", [[_row(0, "1", 1), _row(0, "1", 2)], [_row(0, None, 1)], [_row(0, "1", None)]])
+def test_rows_that_a_table_would_refuse(spark, scratch, rows):
+    with pytest.raises(ValueError, match="NULL or share a key"):
+        ParquetRollupStore(f"{scratch}/store").upsert(_rows(spark, rows))

@@ -103,6 +103,27 @@ def test_alert_stream_publishes_final_windows_once(spark, scratch):
     ]
 
 
+def test_a_rating_without_movie_id_advances_the_watermark(spark, scratch):
+    # Made-up ratings: the last one has no usable movie id, but a later date.
+    topic = FolderTopic(f"{scratch}/topic", "movie-ratings", max_files_per_trigger=1)
+    for i, lines in enumerate((["2024-01-05,1,u1,4", "2024-01-05,1,u2,4"], ["2024-04-09,x,u3,4"])):
+        before = set(os.listdir(topic.path)) if os.path.exists(topic.path) else set()
+        topic.publish(topic_records(spark, lines, start_offset=10 * i).coalesce(1))
+        for f in set(os.listdir(topic.path)) - before:
+            os.utime(f"{topic.path}/{f}", (1_700_000_000 + i * 10,) * 2)
+    alerts = FolderTopic(f"{scratch}/alerts", "movie-rating-alerts")
+    store = ParquetRollupStore(f"{scratch}/store")
+    jobs.RatingJob(f"{scratch}/job", exact=True).run(
+        spark, lambda q: jobs.ratings_from_topic(topic.read_stream(spark, q)), _titles(spark), store, alerts)
+    assert [r.rating_count for r in decode_alert_records(alerts.read(spark)).collect()] == [2]
+    assert [(r.window_start, r.rating_count, r.unique_rating_count) for r in store.read(spark).collect()] == [(W1, 2, 2)]
+
+
+def test_exact_raters_need_final_results(spark, scratch):
+    with pytest.raises(ValueError, match="mode 'C'"):
+        _run_rollup(spark, scratch, "A", exact=True)
+
+
 def test_restart_resumes_from_checkpoint(spark, scratch):
     first = _stage(spark, scratch, SCRIPT[:3])
     store = ParquetRollupStore(f"{scratch}/store")
