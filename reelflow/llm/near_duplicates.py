@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.components import components
@@ -32,6 +32,9 @@ RARE = 0.01
 #: copies making up much of a corpus do not lose weight where they agree.
 LEAST_IDF = 0.8
 
+#: Bytes of shingles in a block of documents that a task compares with another block.
+BLOCK_BYTES = 16_000_000
+
 # Draws for the sampling, per sample and per shingle hash modulo the table's width.
 _DRAWS = 1 << 14
 
@@ -144,17 +147,22 @@ def _shingle_sets(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "node long, shingles binary, weights binary")
 
 
-def _similarity(a: pa.Array, a_weights: pa.Array, b: pa.Array, b_weights: pa.Array) -> pa.Array:
+def _jaccard(x: np.ndarray, x_weights: np.ndarray, y: np.ndarray, y_weights: np.ndarray) -> float:
     """Weighted Jaccard similarity: the sum of the lesser weights over that of the greater ones."""
-    out = []
-    for one, one_w, two, two_w in zip(a, a_weights, b, b_weights):
-        x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(two.as_buffer(), np.uint64)
-        wx, wy = np.frombuffer(one_w.as_buffer(), np.float32), np.frombuffer(two_w.as_buffer(), np.float32)
-        at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-        both = y[at] == x
-        shared = np.minimum(wx[both], wy[at[both]]).sum(dtype=np.float64)
-        out.append(shared / (wx.sum(dtype=np.float64) + wy.sum(dtype=np.float64) - shared))
-    return pa.array(out, pa.float64())
+    at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+    both = y[at] == x
+    shared = np.minimum(x_weights[both], y_weights[at[both]]).sum(dtype=np.float64)
+    return shared / (x_weights.sum(dtype=np.float64) + y_weights.sum(dtype=np.float64) - shared)
+
+
+def _read_sets(shingles: pa.Array, weights: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(np.frombuffer(s.as_buffer(), np.uint64), np.frombuffer(w.as_buffer(), np.float32))
+            for s, w in zip(shingles, weights)]
+
+
+def _similarity(a: pa.Array, a_weights: pa.Array, b: pa.Array, b_weights: pa.Array) -> pa.Array:
+    return pa.array([_jaccard(*one, *two) for one, two in zip(_read_sets(a, a_weights), _read_sets(b, b_weights))],
+                    pa.float64())
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -166,9 +174,49 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             .where(F.col("similarity") >= similarity).select("a", "b"))
 
 
-def _differing_bits(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SAMPLES * 4 // 64)),
-               F.lit(0))
+def _links_between(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents that share a band but not yet a component.
+
+    ``groups`` has ``band, node, component, bits, bands``. A band's documents
+    are compared inside a task and only links leave it. A large band is cut
+    into blocks of bounded size, and every two blocks meet once.
+    """
+    # Each sample that differs flips half of its four bits. Three standard deviations are allowed for.
+    most_bits = (1 - similarity) * SAMPLES * 2 * 1.8
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by("node")
+        node, block = table["node"].to_numpy(), table["block"].to_numpy()
+        bits, bands = (np.stack(table[name].to_numpy()) for name in ("bits", "bands"))
+        bits = bits.view(np.uint64)
+        sets_of = _read_sets(table["shingles"].combine_chunks(), table["weights"].combine_chunks())
+        band, within = table["band"][0].as_py(), table["low"][0].as_py() == table["high"][0].as_py()
+        component, found = table["component"].to_numpy().copy(), []
+        for i in range(len(node) - 1):
+            later = slice(i + 1, None)
+            near = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1) <= most_bits
+            near &= component[later] != component[i]
+            if not within:
+                near &= block[later] != block[i]
+            near = np.flatnonzero(near)
+            # A pair that shares several bands is compared in the first of them.
+            first = (bands[i + 1 + near] == bands[i]).argmax(axis=1)
+            for j in i + 1 + near[bands[i][first] == band]:
+                if component[i] != component[j] and _jaccard(*sets_of[i], *sets_of[j]) >= similarity:
+                    found.append((node[i], node[j]))
+                    component[component == component[j]] = component[i]
+        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()),
+                         "b": pa.array([f[1] for f in found], pa.int64())})
+
+    mixed = (groups.join(sets.select("node", F.octet_length("shingles").alias("size")), "node").groupBy("band")
+             .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.sum("size").alias("bytes"))
+             .where("least <> most")
+             .select("band", F.ceil(F.col("bytes") / BLOCK_BYTES).cast("int").alias("blocks")))
+    blocks = (groups.join(mixed, "band").join(sets, "node")
+              .withColumn("block", F.pmod(F.hash("node"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return blocks.groupBy("band", "low", "high").applyInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -182,7 +230,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     every document is compared with its most central one, the one that meets
     most others over all bands. That joins a large group of copies with one
     comparison each. Then only pairs still apart are left; those whose samples
-    do not rule the similarity out are compared too, whatever a band's size.
+    do not rule the similarity out are compared inside the tasks, whatever a
+    band's size.
 
     Texts without words (empty, NULL, punctuation only) form one group. Texts
     of one to four words match only each other's exact words. Rows with a NULL
@@ -210,22 +259,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     links = stored(_linked(first.distinct(), sets, similarity), "links-to-centres")
 
     groups = components(links)
-    grouped = (shared.join(groups, "node", "left")
-               .select("band", "node", "bits", F.coalesce("component", "node").alias("component")))
-    main = (grouped.join(central, (grouped.band == central.band) & (grouped.node == central.a))
-            .select(grouped.band, F.col("component").alias("main")))
-    placed = stored(grouped.join(main, "band"), "placed-bands")
-    outside = placed.where("component <> main").select(
-        "band", F.col("node").alias("a"), F.col("bits").alias("bits_a"), F.col("component").alias("ca"))
-    inside = placed.select(
-        "band", F.col("node").alias("b"), F.col("bits").alias("bits_b"), F.col("component").alias("cb"))
-    # Each sample that differs flips half of its four bits. Three standard deviations are allowed for.
-    expected = (1 - similarity) * SAMPLES * 2
-    apart = (outside.join(inside, "band")
-             .where((F.col("ca") != F.col("cb")) & (_differing_bits("bits_a", "bits_b") <= expected * 1.8))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-             .join(links, ["a", "b"], "left_anti"))
-    links = links.unionByName(_linked(apart, sets, similarity))
+    apart = (shared.join(groups, "node", "left").join(exact.select("node", "bands"), "node")
+             .select("band", "node", F.coalesce("component", "node").alias("component"), "bits", "bands"))
+    links = links.unionByName(_links_between(apart, sets, similarity))
 
     # A repeated id ties the nodes of all its texts together.
     own = signed.select("doc_id", "digest").distinct().join(exact.select("digest", "node", "copies"), "digest")
