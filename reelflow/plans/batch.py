@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import anomalies as alerts
+from reelflow.operators import bursts
 from reelflow.operators.contract import accepted, check_rollup, rejected
 from reelflow.operators.feed import alert_text, decode_alert_records, deduplicated_alerts
 from reelflow.operators.lateness import late_ratings as late_rating_rows
-from reelflow.operators.messages import as_records
+from reelflow.operators.messages import as_records, missing_messages, repeated_messages
 from reelflow.operators.messages import keyed_messages as keyed_message_rows
 from reelflow.operators.parse import parse_rating_lines, parse_rating_records
 from reelflow.operators.quality import daily_quality
@@ -24,6 +25,7 @@ from reelflow.operators.reconcile import rollup_drift as drift_rows
 from reelflow.operators.quality import dropped_ratings as dropped_rating_rows
 from reelflow.operators.report import latest, latest_report
 from reelflow.operators.report import report_lines as report_line_rows
+from reelflow.operators.report import window_chart as chart_rows
 from reelflow.operators.rollup import rating_rollup
 from reelflow.schemas import STORED_ROLLUP
 from reelflow.session import checkpoint_root, run_folder, use_utc
@@ -121,6 +123,16 @@ def sliding_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.window_stats(_ratings(spark, folder), 7).select(*alerts.STATS_COLUMNS)
 
 
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day alerts (count >= 3, mean >= 3.25) merged into one row per burst."""
+    return bursts.alert_episodes(_ratings(spark, folder), _titles(spark, folder), 7, 3, 3.25)
+
+
+def rating_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a movie draws far more ratings than in the four weeks before."""
+    return bursts.rating_surges(_ratings(spark, folder), _titles(spark, folder))
+
+
 def anomaly_json(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON text published for each shipped-settings alert."""
     return alerts.encode_alerts(anomalies(spark, folder))
@@ -214,6 +226,30 @@ def replay_rating_archive(file_lines: DataFrame, topic) -> DataFrame:
     return messages
 
 
+def replay_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete a copy of the rating topic from the archive; returns what it lacked."""
+    use_utc(spark)
+    topic = FolderTopic(f"{run_folder(spark, 'replay_missing')}/rating_topic", "movie-ratings")
+    topic.publish(read_table(spark, folder, "rating_messages"))
+    return repair_replay(read_table(spark, folder, "rating_file_lines"), topic)
+
+
+def repair_replay(file_lines: DataFrame, topic) -> DataFrame:
+    """Publish exactly the archive messages that ``topic`` lacks and return
+    them with their counts. A second run finds nothing to publish."""
+    spark = file_lines.sparkSession
+    checkpoint_root(spark)
+    records = topic.read(spark)
+    # Stored before publishing, which changes the topic it is computed from.
+    missing = missing_messages(kept_lines(file_lines), records).checkpoint()
+    if not missing.isEmpty():
+        last = records.where("partition = 0").agg(F.max("offset")).first()[0]
+        # A broker numbers records itself; in a folder they follow the last one, with gaps.
+        offset = F.lit(-1 if last is None else last) + 1 + F.monotonically_increasing_id()
+        topic.publish(repeated_messages(missing).withColumn("offset", offset))
+    return missing
+
+
 def rollup_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute the rollup from the whole archive and merge it into a copy
     of the stored table; returns the table afterwards."""
@@ -281,3 +317,8 @@ def rollup_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The printed report: latest 50 rows as numbered lines."""
     return latest_report(_stored(spark, folder))
 
+
+
+def window_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most rated movies of every 30-day window, with their previous rank."""
+    return chart_rows(_stored(spark, folder))

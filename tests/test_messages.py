@@ -5,7 +5,10 @@ import datetime as dt
 import pytest
 
 from reelflow.operators import lateness, messages
+from reelflow.operators.messages import COPIES_AT_ONCE
+from reelflow.plans.batch import repair_replay
 from reelflow.sources.rating_files import kept_lines
+from reelflow.sources.topic import FolderTopic
 from tests.builders import file_lines, topic_records
 
 
@@ -71,7 +74,6 @@ def test_replay_publishes_what_it_returns(spark, scratch):
     from pyspark.sql import functions as F
 
     from reelflow.plans.batch import replay_rating_archive
-    from reelflow.sources.topic import FolderTopic
 
     # Made-up archive of two files, one line made only of commas.
     files = {"a.csv": ["h", "2024-01-01,1,u,5", ",,"], "b.csv": ["h", "2024-01-02,2,u,4", "x"]}
@@ -117,3 +119,23 @@ def test_late_ratings_across_partitions(spark):
         if flags[2]:
             expected.append(((partition, offset), flags))
     assert got == sorted(expected)
+
+
+def test_repair_publishes_what_the_topic_lacks_once(spark, scratch):
+    # Made-up archive and topic: one line held, one held too rarely, one missing very often.
+    often = 2 * COPIES_AT_ONCE + 1
+    lines = ["header", "2024-01-01,1,a,5", "2024-01-02,2,b,4", "2024-01-02,2,b,4"] + ["2024-01-03,3,c,3"] * often
+    archive = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)],
+                                    "file_name string, line_no long, line string")
+    topic = FolderTopic(f"{scratch}/topic", "ratings")
+    topic.publish(spark.createDataFrame(
+        [(0, 0, "2024-01-01,1,a,5"), (0, 7, "2024-01-02,2,b,4"), (0, 7, "2024-01-02,2,b,4"), (1, 0, "other")],
+        "partition int, offset long, value string"))
+    found = {r.value: (r.key, r.archive_count, r.topic_count, r.missing_count)
+             for r in repair_replay(archive, topic).collect()}
+    assert found == {"2024-01-02,2,b,4": ("2024-01-02", 2, 1, 1), "2024-01-03,3,c,3": ("2024-01-03", often, 0, often)}
+    held = topic.read(spark)
+    assert held.count() == 4 + 1 + often
+    assert held.select("partition", "offset").distinct().count() == 3 + 1 + often
+    assert repair_replay(archive, topic).count() == 0
+    assert topic.read(spark).count() == 4 + 1 + often
