@@ -12,7 +12,13 @@ from tokenizers import Tokenizer
 
 # Unicode white space. No token of the supported tokenizers spans from other text into white space.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Latin letters that stay single letters in every normal form, and digits. A token never spans from one
+# of them into ASCII punctuation.
+_WORD = "0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+_MARK = r"!-/:-@\[-`{-~"
+_PIECE = re.compile(f"[{_SPACE}]*[{_WORD}]+(?=[{_SPACE}{_MARK}]|\\Z)"
+                    f"|[{_SPACE}]*[^{_SPACE}]+?(?:(?<=[{_WORD}])(?=[{_MARK}])|(?=[{_SPACE}])|\\Z)"
+                    f"|[{_SPACE}]+")
 
 #: Pieces remembered by a task, and the longest piece worth remembering.
 REMEMBERED_PIECES = 400_000
@@ -22,9 +28,9 @@ REMEMBERED_LENGTH = 64
 class TextEncoder(dict):
     """Encodes texts to ids, remembering the ids of recent pieces.
 
-    A piece is a word with the white space before it. Both byte-level and
-    word-end BPE split a text at white space before merging anything, so the
-    ids of a text are the ids of its pieces in a row.
+    A piece is a word with the white space before it, or the punctuation after
+    it. Both byte-level and word-end BPE split a text there before merging
+    anything, so the ids of a text are the ids of its pieces in a row.
     """
 
     def __init__(self, path: str):

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import random
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from reelflow.llm.html_text import extracted, main_text
 from reelflow.llm.packing import assign, capacities, packed
 from reelflow.llm.token_files import TokenFile, read_token_files, write_token_files
+from reelflow.llm.tokens import TextEncoder
 from reelflow.llm.url_lists import listed_captures, validity
 from reelflow.llm.vector_duplicates import vector_duplicates
 
@@ -25,10 +27,15 @@ def _tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _ids(name, text):
+@cache
+def _whole_text_tokenizer(name):
     tokenizer = Tokenizer.from_file(_tokenizer(name))
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def _ids(name, text):
+    return _whole_text_tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
 def _texts():
@@ -45,6 +52,16 @@ def _docs(spark, texts):
     return spark.createDataFrame(rows, DOCS)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_encode_like_the_whole_text(name):
+    rng = random.Random(3)
+    parts = [*"ab1Z tt.,!?-_<=>|'\n\t", *"é\u0301\u0338\u0307ßİı²½ª\u00a0\u3000漢。д한’™", "'s", "'ll", "<|endoftext|>", "</w>"]
+    encoder = TextEncoder(_tokenizer(name))
+    for _ in range(5000):
+        text = "".join(rng.choices(parts, k=rng.randrange(30)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == _ids(name, text), ascii(text)
+
+
 def test_token_files_round_trip(spark, scratch):
     texts = _texts()
     manifest = write_token_files(_docs(spark, texts), scratch, _tokenizer("word_bpe_49k.json"), 2, length=64)
