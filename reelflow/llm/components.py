@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelflow.llm.storage import stored
@@ -18,29 +18,38 @@ def components(edges: DataFrame) -> DataFrame:
     longest path. Only smallest values are aggregated, so a node with millions
     of neighbours is no burden.
     """
-    links = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .distinct(), "links")
+    links, before = _stored_links(edges.where("a <> b").select(F.greatest("a", "b").alias("a"),
+                                                               F.least("a", "b").alias("b")))
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .where("a <> b").distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = (large.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
-                                               .alias("a"), F.col("m").alias("b"))
-                 .where("a <> b").distinct())
-        after = stored(small, "links")
-        if _same(links, after):
+                                               .alias("a"), F.col("m").alias("b")))
+        links, after = _stored_links(small)
+        if after == before:
             break
-        links = after
+        before = after
     roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def _same(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two sets of links are equal, by their number and two sums of hashes."""
-    def digest(links: DataFrame):
-        return links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")),
-                         F.sum(F.hash("b", "a").cast("long"))).first()
+def _stored_links(links: DataFrame) -> tuple[DataFrame, dict]:
+    """The different links, stored, with their number and two sums of hashes, by which equal sets are known."""
+    seen = Observation()
+    counted = links.distinct().observe(
+        seen, F.count("*").alias("links"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")).alias("sum"),
+        F.sum(F.hash("b", "a").cast("long")).alias("other_sum"))
+    return stored(counted, "links"), seen.get
 
-    return digest(one) == digest(other)
+
+def star_labels(links: DataFrame) -> DataFrame:
+    """A node that each linked node is joined to, at most two links away: ``node, component``.
+
+    Nodes with the same label are in one component. Around a common neighbour
+    all labels agree; a longer component may hold several.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("b"), F.least("a", "m").alias("m"))
+    return both.join(least, "b").groupBy(F.col("a").alias("node")).agg(F.min("m").alias("component"))

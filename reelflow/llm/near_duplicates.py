@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.components import components
+from reelflow.llm.components import components, star_labels
 from reelflow.llm.storage import stored
 from reelflow.llm.words import folded, mixed, shingle_blocks, text_shingles
 
@@ -258,8 +258,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     first = shared.select("band", F.col("node").alias("b")).join(central, "band").where("a <> b").select("a", "b")
     links = stored(_linked(first.distinct(), sets, similarity), "links-to-centres")
 
-    groups = components(links)
-    apart = (shared.join(groups, "node", "left").join(exact.select("node", "bands"), "node")
+    apart = (shared.join(star_labels(links), "node", "left").join(exact.select("node", "bands"), "node")
              .select("band", "node", F.coalesce("component", "node").alias("component"), "bits", "bands"))
     links = links.unionByName(_links_between(apart, sets, similarity))
 

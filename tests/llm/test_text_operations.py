@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.llm.components import components
+from reelflow.llm.components import components, star_labels
 from reelflow.llm.contamination import contaminated
 from reelflow.llm.license_texts import KNOWN_TEXTS
 from reelflow.llm.licenses import known_licenses, licensed
@@ -58,6 +58,13 @@ def test_components_of_paths_and_stars(spark):
     assert got == {**{i: 100 for i in range(100, 141)}, **{i: 7 for i in range(7, 60)}, 200: 3, 3: 3}
 
 
+def test_star_labels_agree_around_a_centre_and_never_across_components(spark):
+    edges = [(5, n) for n in (1, 3, 8, 9)] + [(20, 21), (21, 22), (22, 23), (23, 24), (24, 25)]
+    got = {r.node: r.component for r in star_labels(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert {got[n] for n in (1, 3, 5, 8, 9)} == {1}
+    assert all(20 <= got[n] <= n for n in range(20, 26))
+
+
 def test_components_without_edges(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
