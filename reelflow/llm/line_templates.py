@@ -4,7 +4,8 @@ A line is parsed like a log message. It runs down a tree of fixed depth, by
 its number of words and then its leading words, where a word with a digit
 counts as a variable field. The lines of a leaf give one template: a word that
 most of them have at a place is constant, any other place is variable. Lines
-whose template recurs in unrelated documents are dropped.
+whose template recurs in unrelated documents are dropped. Near copies of one
+document are related and count once.
 
 Everything here is built from Spark's own expressions.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.llm.components import components
 from reelflow.llm.storage import stored
 
 #: Leading words on the path to a leaf.
@@ -21,6 +23,15 @@ LEADING_WORDS = 3
 
 FIELD = "<*>"
 
+#: Words at either end of a line by which it is known again after an edit.
+END_WORDS = 4
+
+#: A text is a near copy only if lines known from other texts hold at least this share of its words.
+COPIED_SHARE = 0.8
+
+#: Near copies agree on one of so many bands, each of so many smallest hashes.
+BANDS, ROWS = 10, 2
+
 
 def _digest(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
@@ -33,24 +44,17 @@ def _normal(line: Column) -> Column:
 
 
 def parsed_lines(texts: DataFrame) -> DataFrame:
-    """Every line that is not blank, with its words' number, its leaf, and the lines around it.
-
-    ``before`` and ``after`` are hashes of the neighbours' leading words, NULL
-    at either end of the text.
-    """
+    """Every line that is not blank, with its words' number, its leaf, and hashes of its first and last words."""
     words = F.length("line.text") - F.length(F.replace(F.col("line.text"), F.lit(" "))) + 1
     return (
-        texts.select(_digest(F.col("text")).alias("digest"), F.filter(
+        texts.select(_digest(F.col("text")).alias("digest"), F.explode(F.filter(
             F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), _normal(line).alias("text"))),
-            lambda line: line.text != "").alias("lines"))
-        .withColumn("heads", F.transform(
-            "lines", lambda line: F.xxhash64(F.substring_index(line.text, " ", LEADING_WORDS))))
-        .select("digest", F.explode(F.transform("lines", lambda line, i: F.struct(
-            line.at.alias("at"), line.text.alias("text"), F.get("heads", i).alias("head"),
-            F.when(i > 0, F.get("heads", i - 1)).alias("before"), F.get("heads", i + 1).alias("after")))).alias("line"))
-        .select("digest", "line.at", "line.before", "line.after", F.col("line.text").alias("line"),
-                words.alias("words"), F.xxhash64(words, "line.head").alias("leaf"),
-                F.xxhash64("line.text").alias("key")))
+            lambda line: line.text != "")).alias("line"))
+        .select("digest", "line.at", F.col("line.text").alias("line"), words.alias("words"),
+                F.xxhash64(words, F.substring_index("line.text", " ", LEADING_WORDS)).alias("leaf"),
+                F.xxhash64("line.text").alias("key"),
+                F.xxhash64(F.substring_index("line.text", " ", END_WORDS), F.lit(0)).alias("first"),
+                F.xxhash64(F.substring_index("line.text", " ", -END_WORDS), F.lit(1)).alias("last")))
 
 
 def leaf_templates(lines: DataFrame, constant: float) -> DataFrame:
@@ -73,14 +77,45 @@ def leaf_templates(lines: DataFrame, constant: float) -> DataFrame:
             .select("leaf", "key"))
 
 
+def _smallest_hash(values: str, seed: int) -> Column:
+    return F.array_min(F.transform(values, lambda value: F.xxhash64(value, F.lit(seed))))
+
+
+def copy_groups(lines: DataFrame) -> DataFrame:
+    """The near copies among texts, as ``digest, copies_of``; texts that are near copies of none are left out.
+
+    ``lines`` has ``digest, at, words, first, last``. Most of a near copy's
+    lines begin or end as lines of another text do. Texts of which that holds
+    are grouped by min-hashing these line ends.
+    """
+    ends = lines.select("digest", "at", "words", F.explode(F.array("first", "last")).alias("end"))
+    known = (ends.groupBy("end").agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
+             .where("least <> most").select("end"))
+    total = lines.groupBy("digest").agg(F.sum("words").alias("words"))
+    copied = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line.words)
+    texts = (ends.join(known, "end").groupBy("digest")
+             .agg(F.collect_set(F.struct("at", "words")).alias("lines"), F.collect_set("end").alias("ends"))
+             .select("digest", copied.alias("copied"), "ends").join(total, "digest")
+             .where(F.col("copied") >= COPIED_SHARE * F.col("words")))
+    least = [_smallest_hash("ends", i) for i in range(BANDS * ROWS)]
+    bands = F.array(*[F.xxhash64(F.lit(band), *least[band * ROWS: (band + 1) * ROWS]) for band in range(BANDS)])
+    members = stored(texts.select("digest", F.xxhash64("digest").alias("node"), F.explode(bands).alias("band")),
+                     "line-bands")
+    centres = members.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("other")).where("b <> other")
+    groups = components(members.join(centres, "band").select(F.col("node").alias("a"), "b"))
+    return (members.select("digest", "node").distinct().join(groups, "node")
+            .select("digest", F.col("component").alias("copies_of")))
+
+
 def without_recurring_lines(docs: DataFrame, min_documents: int = 3, min_words: int = 5,
                             constant: float = 0.5) -> DataFrame:
     """``docs`` with the lines dropped whose template recurs across documents.
 
-    A template recurs when at least ``min_documents`` different texts hold it
-    next to different lines. Copies of one document hold a line next to the
-    same lines, so copies keep their text. Lines of fewer than ``min_words``
-    words recur by chance and stay.
+    A template recurs when at least ``min_documents`` unrelated texts hold it,
+    alone or inside a longer passage. Near copies of one text count as one, so
+    copies keep their text; texts that differ in less than a fifth of their
+    words are near copies, even if what they share is a passage. Lines of fewer
+    than ``min_words`` words recur by chance and stay.
 
     All columns and rows are kept; only ``text`` changes. A text made of
     recurring lines alone becomes empty. NULL and empty texts and blank lines
@@ -88,20 +123,24 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = 3, min_words:
     gives an empty one.
     """
     lines = stored(parsed_lines(docs.select("text")).where(F.col("words") >= min_words), "lines")
-    keys = lines.drop("line", "words")
+    keys = lines.select("digest", "at", "leaf", "key")
     several = (keys.groupBy("leaf").agg(F.count_distinct("key").alias("n"))
                .where(F.col("n") >= min_documents).select("leaf"))
     varied = stored(lines.select("leaf", "key", "line").join(several, "leaf", "left_semi")
                     .dropDuplicates(["leaf", "key"]), "leaf-lines")
     fitting = leaf_templates(varied, constant).withColumn("fits", F.lit(True))
     templates = stored(keys.join(fitting, ["leaf", "key"], "left")
-                       .withColumn("template", F.when(F.col("fits"), F.col("leaf")).otherwise(F.col("key")))
-                       .select("template", "digest", "at", "before", "after"), "line-templates")
-    around = F.greatest(F.count_distinct("before"), F.count_distinct("after"))
-    recurring = (templates.groupBy("template").agg(F.count_distinct("digest").alias("texts"), around.alias("around"))
-                 .where((F.col("around") >= min_documents) & (F.col("around") * 2 >= F.col("texts")))
-                 .select("template"))
-    dropped = (templates.join(recurring, "template", "left_semi")
+                       .select(F.when(F.col("fits"), F.col("leaf")).otherwise(F.col("key")).alias("template"),
+                               "digest", "at"), "line-templates")
+    shared = (templates.groupBy("template").agg(F.count_distinct("digest").alias("texts"))
+              .where(F.col("texts") >= min_documents).select("template"))
+    held = stored(templates.join(shared, "template", "left_semi"), "shared-lines")
+    groups = copy_groups(lines.join(held.select("digest").distinct(), "digest", "left_semi"))
+    recurring = (held.select("template", "digest").distinct().join(groups, "digest", "left")
+                 .groupBy("template")
+                 .agg(F.count_distinct(F.coalesce("copies_of", F.xxhash64("digest"))).alias("unrelated"))
+                 .where(F.col("unrelated") >= min_documents).select("template"))
+    dropped = (held.join(recurring, "template", "left_semi")
                .groupBy("digest").agg(F.collect_set("at").alias("dropped_lines")))
     key = _digest(F.col("text"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped_lines", i)), "\n")

@@ -209,6 +209,25 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert texts[90] == [None] and texts[91] == [""] and texts[92] == [""]
 
 
+def test_passages_of_unrelated_documents_go_among_many_edited_copies(spark):
+    rng = random.Random(8)
+    passage = [" ".join(_words(rng, 9)) for _ in range(4)]
+
+    def own(n):
+        return [" ".join(_words(rng, 12)) for _ in range(n)]
+
+    rows = [(i, own(3) + passage + own(2 * (i % 2))) for i in range(10)]
+    copied = own(12) + passage + own(8)
+    for i in range(60):
+        lines = [line.split(" ") for line in copied]
+        for at in rng.sample([*range(12), *range(16, 24)], 3):
+            lines[at][rng.randrange(len(lines[at]))] = f"edit{'abcdefghij'[i % 10]}{'klmnop'[i // 10]}"
+        rows.append((100 + i, [" ".join(words) for words in lines]))
+    got = {r.doc_id: r.text for r in without_recurring_lines(_docs(spark, [(i, "\n".join(t)) for i, t in rows])).collect()}
+    for i, lines in rows:
+        assert got[i].split("\n") == [line for line in lines if line not in passage]
+
+
 @pytest.mark.parametrize("operation", ["near", "lines", "leaks", "licences"])
 def test_empty_tables(spark, operation):
     empty = _docs(spark, []).where("doc_id > 0")
