@@ -1,5 +1,7 @@
 """Licence texts and the notices by which documents state a licence, by SPDX identifier."""
 
+from importlib.resources import files
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -67,3 +69,32 @@ KNOWN_TEXTS = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0-1.0": ["CC0 1.0 Universal", "Released under CC0 1.0.", "SPDX-License-Identifier: CC0-1.0"],
 }
+
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def _full_texts(name: str) -> list[str]:
+    """The forms in which the full text of a licence is handed on."""
+    text = (files("reelflow.llm") / "full_licenses" / f"{name}.txt").read_text("utf-8")
+    if name.startswith("BSD"):
+        # Older copies name the holders alike in both places, and many state the licence's name or reserve all rights.
+        texts = [text, text.replace("COPYRIGHT HOLDER OR", "COPYRIGHT OWNER OR"),
+                 text.replace("COPYRIGHT HOLDER OR", "COPYRIGHT HOLDERS OR"),
+                 text.replace("copyright holder", "University").replace("COPYRIGHT HOLDERS", "REGENTS")
+                 .replace("COPYRIGHT HOLDER", "REGENTS")]
+        clauses = name.split("-")[1]
+        return [head + body for body in texts for rights in ("", "All rights reserved.\n")
+                for head in (rights, f"BSD {clauses}-Clause License\n{rights}")]
+    texts = [text]
+    if _TERMS_END in text:
+        # The advice on how to apply the terms is often left off, or its copyright line filled in.
+        terms = text[:text.index(_TERMS_END)]
+        texts += [terms, terms + _TERMS_END, text.replace("Copyright [yyyy] [name of copyright owner]", "")]
+    if name == "GPL-2.0":
+        texts += [t.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                            "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA") for t in texts]
+    return texts
+
+
+for _name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MPL-2.0", "CC-BY-SA-4.0", "CC0-1.0"):
+    KNOWN_TEXTS[_name] += _full_texts(_name)

@@ -5,11 +5,13 @@ All texts here are made up for the tests.
 
 import random
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from reelflow.llm import licenses
 from reelflow.llm.components import components, star_labels
 from reelflow.llm.contamination import contaminated
 from reelflow.llm.license_texts import KNOWN_TEXTS
@@ -175,6 +177,17 @@ def test_licences_in_whole_texts_and_on_lines(spark):
     assert got == {(1, "MIT"): (True, 0), (2, "MIT"): (True, 2), (2, "CC-BY-NC-4.0"): (False, 1)}
 
 
+def test_full_licence_texts(spark):
+    folder = Path(licenses.__file__).parent / "full_licenses"
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "MPL-2.0"]
+    texts = [(folder / f"{name}.txt").read_text("utf-8") for name in names]
+    texts = [t.replace("Copyright [yyyy] [name of copyright owner]", "Copyright 2020 Some Body") for t in texts]
+    rows = [(i, "Copyright (c) 2021 Some Body\n\n" + text) for i, text in enumerate(texts)]
+    rows += [(100 + i, text[: len(text) // 2]) for i, text in enumerate(texts)]
+    got = licensed(_docs(spark, rows), known_licenses(spark)).where("whole_text").collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(names))
+
+
 def _lines_docs():
     rng = random.Random(4)
     passage = " ".join(_words(rng, 60))
