@@ -3,7 +3,8 @@
 A tree splits the vectors again and again at the median of a random direction,
 drawn through two of them. Vectors close to a split go to both sides, so that
 near neighbours seldom part. Vectors are compared only within leaves. What one
-tree parts, another keeps together.
+tree parts, another keeps together. Where vectors lie too close to be split they
+stay one leaf, however large, which is compared block by block.
 """
 
 from __future__ import annotations
@@ -23,9 +24,15 @@ TREES = 6
 #: Vectors that the upper levels of the trees are grown on, at most.
 SAMPLE_ROWS = 20_000
 
-#: Vectors in a branch that one task splits further, about, and in a leaf, at most.
+#: Vectors in a branch that one task splits further, about, and in a leaf that can be split, at most.
 BRANCH_ROWS, LEAF_ROWS = 20_000, 1_000
 
+#: Vectors in a block of a larger leaf, about.
+BLOCK_ROWS = 1_500
+
+#: A split parts too little if more than this share of the vectors goes to one side.
+MOST_ON_A_SIDE = 0.8
+
 #: Half the width of the zone around a split that goes to both sides, for vectors of length 1.
 SPILL = 0.02
 
@@ -38,26 +45,35 @@ def _split(vectors: np.ndarray, random: np.random.Generator) -> tuple[np.ndarray
     return direction, float(np.median(vectors @ direction))
 
 
-def _grow(sample: np.ndarray, depth: int, random: np.random.Generator) -> list[tuple[np.ndarray, float]]:
-    """The upper splits of a tree in level order: the children of split i are 2i + 1 and 2i + 2."""
+def _sides(place: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+    """Which vectors go to either side, by their place along a split; None if it parts too little."""
+    left, right = place < SPILL, place >= -SPILL
+    return None if max(left.sum(), right.sum()) > MOST_ON_A_SIDE * len(place) else (left, right)
+
+
+def _grow(sample: np.ndarray, depth: int, random: np.random.Generator) -> list[tuple[np.ndarray, float] | None]:
+    """The upper splits of a tree in level order: the children of split i are 2i + 1 and 2i + 2.
+
+    None stands for a part that is not split further.
+    """
     splits, parts = [], [sample]
     for _ in range(depth):
         below = []
         for part in parts:
-            direction, cut = _split(part if len(part) else sample, random)
-            side = part @ direction < cut
-            splits.append((direction, cut))
-            below += [part[side], part[~side]]
+            split = _split(part, random) if len(part) > 1 else None
+            sides = _sides(part @ split[0] - split[1]) if split else None
+            splits.append(split if sides else None)
+            below += [part[side] for side in sides] if sides else [part[:0]] * 2
         parts = below
     return splits
 
 
-def _branches(vectors: np.ndarray, splits: list[tuple[np.ndarray, float]], depth: int) -> Iterator[tuple[int, np.ndarray]]:
+def _branches(vectors: np.ndarray, splits: list[tuple[np.ndarray, float] | None]) -> Iterator[tuple[int, np.ndarray]]:
     """The rows of ``vectors`` in each lowest branch of a tree; a row may be in several."""
     waiting = [(0, np.arange(len(vectors)))]
     while waiting:
         node, rows = waiting.pop()
-        if node >= (1 << depth) - 1:
+        if node >= len(splits) or splits[node] is None:
             yield node, rows
         elif len(rows):
             direction, cut = splits[node]
@@ -66,21 +82,19 @@ def _branches(vectors: np.ndarray, splits: list[tuple[np.ndarray, float]], depth
 
 
 def _leaves(vectors: np.ndarray, seed: int) -> Iterator[np.ndarray]:
-    """Split a branch down to its leaves. A split that parts too little is made without an overlap."""
+    """Split a branch down to its leaves."""
     random = np.random.default_rng(seed)
     waiting = [np.arange(len(vectors))]
     while waiting:
         rows = waiting.pop()
-        if len(rows) <= LEAF_ROWS:
+        sides = None
+        if len(rows) > LEAF_ROWS:
+            direction, cut = _split(vectors[rows], random)
+            sides = _sides(vectors[rows] @ direction - cut)
+        if sides:
+            waiting += [rows[side] for side in sides]
+        else:
             yield rows
-            continue
-        direction, cut = _split(vectors[rows], random)
-        place = vectors[rows] @ direction - cut
-        left, right = rows[place < SPILL], rows[place >= -SPILL]
-        if max(len(left), len(right)) > 0.8 * len(rows):
-            order = rows[np.argsort(place, kind="stable")]
-            left, right = np.array_split(order, 2)
-        waiting += [left, right]
 
 
 def _unit(lists: pa.Array) -> np.ndarray:
@@ -93,7 +107,11 @@ def _unit(lists: pa.Array) -> np.ndarray:
 
 
 def _candidate_branches(nodes: DataFrame, trees: int) -> DataFrame:
-    """Every node with its vector, once for each branch of each tree that it falls into."""
+    """Every node with its vector, once for each branch of each tree that it falls into.
+
+    ``part`` is 0 in a branch to be split further. One that stays whole is dealt
+    to several parts, as it may be of any size.
+    """
     depth = max(0, int(np.ceil(np.log2(max(nodes.count(), 1) / BRANCH_ROWS))))
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
     grown = _unit(sample.combine_chunks())
@@ -103,27 +121,90 @@ def _candidate_branches(nodes: DataFrame, trees: int) -> DataFrame:
         for batch in batches:
             vectors = _unit(batch.column(1))
             for tree in range(trees):
-                for branch, rows in _branches(vectors, splits[tree], depth):
+                for branch, rows in _branches(vectors, splits[tree]):
+                    whole = branch < len(splits[tree])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), (tree << 32) + branch)), *batch.take(pa.array(rows)).columns],
-                        ["branch", "node", "vector"])
+                        [pa.array(np.full(len(rows), (tree << 32) + branch)), pa.array(rows % 64 + 1 if whole else 0 * rows),
+                         *batch.take(pa.array(rows)).columns], ["branch", "part", "node", "vector"])
 
-    return nodes.mapInArrow(run, "branch long, node long, vector array<float>")
+    return nodes.mapInArrow(run, "branch long, part long, node long, vector array<float>")
 
 
-def _links(branches: DataFrame, similarity: float) -> DataFrame:
+def _leaf_members(branches: DataFrame) -> DataFrame:
+    """The nodes of every leaf of every tree, as ``leaf, node``."""
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
-        nodes, vectors = table["node"].to_numpy(), _unit(table["vector"].combine_chunks())
-        found = [np.zeros((2, 0), np.int64)]
-        for leaf in _leaves(vectors, int(table["branch"][0].as_py())):
-            leaf = np.sort(leaf)
-            a, b = np.nonzero(np.triu(vectors[leaf] @ vectors[leaf].T >= similarity, 1))
-            found.append(np.stack((nodes[leaf[a]], nodes[leaf[b]])))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.table({"a": a, "b": b})
-
-    return branches.groupBy("branch").applyInArrow(run, "a long, b long").distinct()
+        nodes, branch = table["node"].to_numpy(), table["branch"][0].as_py()
+        if table["part"][0].as_py():
+            return pa.table({"leaf": np.full(len(nodes), branch << 24), "node": nodes})
+        leaves = list(_leaves(_unit(table["vector"].combine_chunks()), branch))
+        numbers = np.repeat(np.arange(len(leaves)), [len(rows) for rows in leaves])
+        return pa.table({"leaf": (branch << 24) + numbers, "node": nodes[np.concatenate(leaves)]})
+
+    return branches.groupBy("branch", "part").applyInArrow(run, "leaf long, node long")
+
+
+def _met_before(leaf: int, one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """Which pairs of rows also share a leaf of a lower number, given the leaves of each row."""
+    flat = [np.concatenate(rows) for rows in (one, two)]
+    lower = np.intersect1d(*flat)
+    lower = lower[lower < leaf]
+    held = []
+    for rows, leaves in zip((one, two), flat):
+        row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        known = np.isin(leaves, lower)
+        held.append(np.zeros((len(rows), len(lower)), np.float32))
+        held[-1][row[known], np.searchsorted(lower, leaves[known])] = 1
+    return held[0] @ held[1].T > 0
+
+
+def _joined(links: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that links lead to."""
+    root = np.full(len(links), -1)
+    for start in range(len(links)):
+        reached = np.array([start]) if root[start] < 0 else np.zeros(0, int)
+        while len(reached):
+            root[reached] = start
+            reached = np.flatnonzero(links[reached].any(axis=0) & (root < 0))
+    return root
+
+
+def _links(members: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+    """Per node and place of comparison, the number of vectors linked and a node they lead to: ``node, others, root``.
+
+    Every link is counted once, in the first leaf that its two vectors share.
+    A large leaf is cut into blocks, and every two blocks meet once. Only
+    counts and the links that join components leave a task.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks().sort_by([("block", "ascending"), ("node", "ascending")])
+        node, block, copies = (table[name].to_numpy() for name in ("node", "block", "copies"))
+        leaf, within = table["leaf"][0].as_py(), table["low"][0].as_py() == table["high"][0].as_py()
+        vectors, leaves = _unit(table["vector"].combine_chunks()), table["leaves"].to_numpy()
+        half = len(node) if within else int((block == block[0]).sum())
+        one, two = slice(0, half), slice(0 if within else half, None)
+        near = vectors[one] @ vectors[two].T >= similarity
+        if within:
+            np.fill_diagonal(near, False)
+        rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+        if len(rows):
+            near[np.ix_(rows, columns)] &= ~_met_before(leaf, list(leaves[one][rows]), list(leaves[two][columns]))
+        links = np.zeros((len(node), len(node)), bool)
+        links[one, two] = near
+        links |= links.T
+        linked = np.flatnonzero(links.any(axis=1))
+        links = links[np.ix_(linked, linked)]
+        return pa.table({"node": node[linked], "others": (links @ copies[linked].astype(np.float64)).astype(np.int64),
+                         "root": node[linked][_joined(links)]})
+
+    several = members.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select(
+        "leaf", F.ceil(F.col("n") / max(BLOCK_ROWS, LEAF_ROWS)).cast("int").alias("blocks"))
+    known = nodes.join(members.groupBy("node").agg(F.collect_set("leaf").alias("leaves")), "node")
+    blocks = (members.join(several, "leaf").join(known, "node")
+              .withColumn("block", F.pmod(F.hash("node"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
+    return blocks.groupBy("leaf", "low", "high").applyInArrow(run, "node long, others long, root long")
 
 
 def vector_duplicates(vectors: DataFrame, similarity: float = 0.9, trees: int = TREES) -> DataFrame:
@@ -150,11 +231,11 @@ def vector_duplicates(vectors: DataFrame, similarity: float = 0.9, trees: int =
     usable = (F.size("vector") == (usual.n if usual else 0)) & finite & F.exists("vector", lambda x: x != 0)
     nodes = stored(rows.where(usable).groupBy("vector").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")).select("node", "vector", "copies"), "vectors")
-    links = stored(_links(_candidate_branches(nodes.select("node", "vector"), trees), similarity), "vector-links")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = (both.join(nodes.select(F.col("node").alias("b"), "copies"), "b")
-              .groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others")))
-    found = (nodes.join(linked, "node", "left").join(components(links), "node", "left")
+    members = stored(_leaf_members(_candidate_branches(nodes.select("node", "vector"), trees)), "vector-leaves")
+    links = stored(_links(members, nodes, similarity), "vector-links")
+    linked = links.groupBy("node").agg(F.sum("others").alias("others"))
+    joins = links.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    found = (nodes.join(linked, "node", "left").join(components(joins), "node", "left")
              .select("vector", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "node").alias("component_id")))
     component = F.coalesce("component_id", "vec_id")
