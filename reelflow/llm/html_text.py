@@ -33,12 +33,13 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 _FURNITURE_TAGS = set("head nav header footer aside form button select dialog menu object".split())
-# Words in an element's class, id or role that mark menus, adverts, notices, sidebars and reader comments.
+# Classes, ids and roles that mark menus, adverts, notices, sidebars and reader comments.
 _FURNITURE_NAMES = set(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies dialog disclaimer disqus footer login masthead menu modal nav navbar navigation "
     "newsletter notice pagination popup promo related replies reply search share sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "sponsored subscribe toolbar widget ad-banner ad-container comments-area cookie-banner cookie-notice main-nav "
+    "related-posts share-buttons site-footer site-header site-nav social-share widget-area".split())
 _MAIN_TAGS = {"article", "main"}
 
 #: A class belongs to the template if it is on this share of a host's pages, and on this many.
@@ -46,31 +47,35 @@ TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 5
 
 
 class Run(NamedTuple):
-    """A run of text: its element path, its text, whether it ends a block, and where it lies."""
+    """A run of text: its element path, its text, whether it starts a block, and where it lies.
+
+    ``inner`` is true for furniture within an article, whatever the article itself lies in.
+    """
 
     path: str
     text: str
     new_block: bool
     furniture: bool
     main: bool
+    inner: bool
 
 
 def runs(html: str) -> Iterator[Run]:
     """The runs of text of a page. Markup that is cut off or badly nested is read as far as it goes."""
-    stack: list[tuple[str, bool, bool]] = []
-    path, furniture, main, new_block, at = "", False, False, True, 0
+    stack: list[tuple[str, bool, bool, bool]] = []
+    path, furniture, main, inner, new_block, at = "", False, False, False, True, 0
     for token in _TOKEN.finditer(html):
         text = html[at: token.start()]
         if text.strip():
-            yield Run(path, text, new_block, furniture, main)
+            yield Run(path, text, new_block, furniture, main, inner)
             new_block = False
         elif text and not new_block:
-            yield Run(path, " ", False, furniture, main)
+            yield Run(path, " ", False, furniture, main, inner)
         at, tag = token.end(), (token["tag"] or "").lower()
         if not tag:
             continue
         if tag == "br":
-            yield Run(path, " ", new_block, furniture, main)
+            yield Run(path, " ", new_block, furniture, main, inner)
         if tag not in _INLINE:
             new_block = True
         if token["close"]:
@@ -80,17 +85,18 @@ def runs(html: str) -> Iterator[Run]:
         elif tag not in _VOID:
             if tag in ("p", "li", "tr", "td", "dt", "dd") and stack and stack[-1][0].partition(".")[0] == tag:
                 stack.pop()
-            names = {w for found in _NAMES.findall(token["attributes"]) for w in _WORD.findall("".join(found).lower())}
+            marks = " ".join("".join(found) for found in _NAMES.findall(token["attributes"])).lower()
             hides = tag in _FURNITURE_TAGS or (
-                tag not in ("html", "body", "main") and not names.isdisjoint(_FURNITURE_NAMES))
-            inside = stack[-1] if stack else ("", False, False)
+                tag not in ("html", "body", *_MAIN_TAGS) and not _FURNITURE_NAMES.isdisjoint(marks.split()))
+            inside = stack[-1] if stack else ("", False, False, False)
             if tag == "header" and inside[2]:
                 hides = False
-            stack.append((".".join([tag, *sorted(names)]), inside[1] or hides, inside[2] or tag in _MAIN_TAGS))
-        furniture, main = stack[-1][1:] if stack else (False, False)
+            stack.append((".".join([tag, *sorted(set(_WORD.findall(marks)))]), inside[1] or hides,
+                          inside[2] or tag in _MAIN_TAGS, inside[3] or hides and inside[2]))
+        furniture, main, inner = stack[-1][1:] if stack else (False, False, False)
         path = "/".join(entry[0] for entry in stack[-8:])
     if html[at:].strip():
-        yield Run(path, html[at:], new_block, furniture, main)
+        yield Run(path, html[at:], new_block, furniture, main, inner)
 
 
 def _text_token(run: Run) -> int:
@@ -111,27 +117,33 @@ def main_text(html: str, template: set[int]) -> str:
     """The text of the slots: one line per block, with single blanks.
 
     A block is left out when all its text belongs to the template. Where the
-    page marks its article, only that counts.
+    page marks its article, only that counts. An article inside furniture is
+    the page's own if there is no other and it is longer than the text outside.
     """
-    lines: dict[bool, list[str]] = {True: [], False: []}
-    block: dict[bool, list[str]] = {True: [], False: []}
-    filled = {True: False, False: False}
+    lines: dict[str, list[str]] = {"article": [], "hidden article": [], "other": []}
+    block: list[str] = []
+    kind, filled = "", False
 
     def close() -> None:
-        for main, parts in block.items():
-            if filled[main]:
-                lines[main].append(" ".join(unescape("".join(parts)).split()))
-            parts.clear()
-            filled[main] = False
+        if filled:
+            lines[kind].append(" ".join(unescape("".join(block)).split()))
+        block.clear()
 
     for run in runs(html):
-        if run.new_block:
+        if run.main:
+            now = "" if run.inner else "hidden article" if run.furniture else "article"
+        else:
+            now = "" if run.furniture else "other"
+        if run.new_block or now and now != kind:
             close()
-        if not run.furniture:
-            block[run.main].append(run.text)
-            filled[run.main] |= run.text != " " and _text_token(run) not in template
+            filled = False
+        if now:
+            kind = now
+            block.append(run.text)
+            filled |= run.text != " " and _text_token(run) not in template
     close()
-    return "\n".join(line for line in (lines[True] if any(lines[True]) else lines[False]) if line)
+    texts = {name: "\n".join(line for line in found if line) for name, found in lines.items()}
+    return texts["article"] or max(texts["other"], texts["hidden article"], key=len)
 
 
 def _host(url: Column) -> Column:
