@@ -11,7 +11,6 @@ those outside menus, adverts and other page furniture hold the text.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -28,6 +27,7 @@ _TOKEN = re.compile(
     r"|<[!?/][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
+_NUMBER = re.compile(r"[0-9]+")
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -42,7 +42,7 @@ _FURNITURE_NAMES = set(
     "related-posts share-buttons site-footer site-header site-nav social-share widget-area".split())
 _MAIN_TAGS = {"article", "main"}
 
-#: A class belongs to the template if it is on this share of a host's pages, and on this many.
+#: Text belongs to the template if it is on this share of a host's different pages, and on this many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 5
 
 
@@ -103,14 +103,17 @@ def _text_token(run: Run) -> int:
     return xxhash.xxh64_intdigest(f"{run.path}\n{' '.join(unescape(run.text).split())}") >> 1
 
 
-def page_tokens(html: str) -> Counter:
-    """How often each token occurs: paths of elements that hold text, and runs of text."""
-    counts: Counter = Counter()
+def page_tokens(html: str) -> tuple[int, set[int]]:
+    """A hash of the page's content, whatever its numbers, and the tokens of its runs of text."""
+    tokens, content = set(), {True: xxhash.xxh64(), False: xxhash.xxh64()}
+    marked = False
     for run in runs(html):
         if run.text != " ":
-            counts[xxhash.xxh64_intdigest(run.path) >> 1] += 1
-            counts[_text_token(run)] += 1
-    return counts
+            tokens.add(_text_token(run))
+            if not (run.inner if run.main else run.furniture):
+                marked |= run.main
+                content[run.main].update(" ".join(_NUMBER.sub("0", run.text).split()) + "\n")
+    return content[marked].intdigest() >> 1, tokens
 
 
 def main_text(html: str, template: set[int]) -> str:
@@ -151,37 +154,31 @@ def _host(url: Column) -> Column:
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """Per host the tokens of its template.
+    """Per host the tokens of its template: those on most of its different contents.
 
-    An occurrence vector is known by two sums over the host's pages, of the
-    token's count times a random number of the page. So no host's pages need
+    An article served under many addresses is one content. No host's pages need
     to come together, however many it has.
     """
     def run(batches):
         for batch in batches:
-            hosts, tokens, one, two = [], [], [], []
-            for host, page, html in zip(*(column.to_pylist() for column in batch.columns)):
-                counts = page_tokens(html or "")
-                counts[-1] = 1
-                first, second = page & 0x7FFFFFFF, page >> 32 & 0x7FFFFFFF
-                hosts += [host] * len(counts)
-                tokens += counts
-                one += [n * first for n in counts.values()]
-                two += [n * second for n in counts.values()]
+            hosts, tokens, contents = [], [], []
+            for host, html in zip(*(column.to_pylist() for column in batch.columns)):
+                content, found = page_tokens(html or "")
+                hosts += [host] * (len(found) + 1)
+                tokens += [-1, *found]
+                contents += [content] * (len(found) + 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), *(pa.array(c, pa.int64()) for c in (tokens, one, two))],
-                ["host", "token", "one", "two"])
+                [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(contents, pa.int64())],
+                ["host", "token", "content"])
 
-    occurrences = (pages.select(_host(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("page"), "html")
-                   .mapInArrow(run, "host string, token long, one long, two long")
-                   .groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum("one").alias("one"),
-                                                 F.sum("two").alias("two"))
-                   .where((F.col("pages") >= TEMPLATE_PAGES)))
-    total = occurrences.where("token = -1").select("host", F.col("pages").alias("all_pages"))
-    classes = (occurrences.where("token <> -1").groupBy("host", "one", "two")
-               .agg(F.max("pages").alias("pages"), F.collect_list("token").alias("tokens")))
-    return (classes.join(total, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
-            .groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")))
+    occurrences = (pages.select(_host(F.col("url")).alias("host"), "html")
+                   .mapInArrow(run, "host string, token long, content long")
+                   .groupBy("host", "token").agg(F.count_distinct("content").alias("contents"))
+                   .where(F.col("contents") >= TEMPLATE_PAGES))
+    total = occurrences.where("token = -1").select("host", F.col("contents").alias("all_contents"))
+    return (occurrences.where("token <> -1").join(total, "host")
+            .where(F.col("contents") >= TEMPLATE_SHARE * F.col("all_contents"))
+            .groupBy("host").agg(F.collect_list("token").alias("template")))
 
 
 def extracted(pages: DataFrame) -> DataFrame:
@@ -190,7 +187,7 @@ def extracted(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored.
     Character references are decoded; a page without main text, or with NULL or
     empty HTML, gives an empty text. A host with fewer than
-    ``TEMPLATE_PAGES`` pages has no template, and pages without a host count as one host. Repeated
+    ``TEMPLATE_PAGES`` different pages has no template, and pages without a host count as one host. Repeated
     rows each give a row. Long pages are read whole. An empty table gives no
     rows.
     """

@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelflow.llm.html_text import main_text
+from reelflow.llm.html_text import extracted, main_text
 
 
 @pytest.mark.parametrize("page", [
@@ -16,3 +16,13 @@ from reelflow.llm.html_text import main_text
 ])
 def test_names_around_the_article_do_not_hide_it(page):
     assert main_text(f"<html><body>{page}</body></html>", set()) == "The text."
+
+
+def test_an_article_under_many_addresses_stays(spark):
+    def page(text, n):
+        return f"<body><p>Welcome to the site</p><article><p>All rights</p><p>{text}</p><p>Seen {n} times</p></article></body>"
+
+    texts = ["The same article."] * 20 + [f"Article {'abcdefgh'[i]} alone." for i in range(8)]
+    rows = [(i, f"http://a.example/x?page={i}", page(text, i)) for i, text in enumerate(texts)]
+    got = {r.page_id: r.text for r in extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{text}\nSeen {i} times" for i, text in enumerate(texts)}
