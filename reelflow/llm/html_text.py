@@ -1,11 +1,10 @@
-"""Main text of web pages, by deducing the template that the pages of a host share.
-
-Pages of a host come from a template, which repeats while the content between
-changes. Tokens are the page's elements, named by their path, and its runs of
-text. Tokens that occur equally often on every page of the host form an
-equivalence class. Classes found on most pages are the template, and each is
-nested in the class of the elements around it. What remains are the slots;
-those outside menus, adverts and other page furniture hold the text.
+"""Main text of web pages, without the text that the pages of a host share.
+
+Pages of a host repeat the text of their template while the content between
+changes. A run of text, known by its element path and its words, belongs to the
+template if it is on most of the host's different pages. Of the rest, text in
+the page's article counts, or else all text outside menus, adverts and other
+page furniture, which are known by their tags and class names.
 """
 
 from __future__ import annotations
