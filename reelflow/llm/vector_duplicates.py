@@ -31,7 +31,7 @@ BRANCH_ROWS, LEAF_ROWS = 20_000, 1_000
 BLOCK_ROWS = 1_500
 
 #: A split parts too little if more than this share of the vectors goes to one side.
-MOST_ON_A_SIDE = 0.8
+MOST_ON_A_SIDE = 0.65
 
 #: Half the width of the zone around a split that goes to both sides, for vectors of length 1.
 SPILL = 0.02
