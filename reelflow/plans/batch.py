@@ -262,10 +262,12 @@ def rollup_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_rollup(ratings: DataFrame, titles: DataFrame, store, rejects_path: str | None = None) -> None:
     """Rollup (approximate distinct raters) over all windows, checked against
     the table contract; accepted rows are upserted, rejected rows set aside."""
-    checkpoint_root(ratings.sparkSession)
-    checked = check_rollup(rating_rollup(ratings, titles, exact=False)).checkpoint()
+    rows = rating_rollup(ratings, titles, exact=False)
     if rejects_path:
-        rejected(checked).write.mode("overwrite").parquet(rejects_path)
+        checked = checked_rollup(rows, rejects_path)
+    else:
+        checkpoint_root(ratings.sparkSession)
+        checked = check_rollup(rows).checkpoint()
     store.upsert(accepted(checked))
 
 
@@ -287,20 +289,29 @@ def rollup_store_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rollup_contract(spark: SparkSession, folder: str) -> DataFrame:
-    """Rollup rows marked accepted or rejected against the table contract."""
-    return check_rollup(rollup(spark, folder))
+    """Rollup rows marked accepted or rejected against the table contract;
+    rejected rows are also set aside with their reason."""
+    return checked_rollup(rollup(spark, folder), f"{run_folder(spark, 'rollup_contract')}/rollup_rejects")
+
+
+def checked_rollup(rows: DataFrame, rejects_path: str) -> DataFrame:
+    """Check rollup rows against the table contract and write the rejected ones to ``rejects_path``."""
+    checkpoint_root(rows.sparkSession)
+    checked = check_rollup(rows).checkpoint()
+    rejected(checked).write.mode("overwrite").parquet(rejects_path)
+    return checked
 
 
 def rollup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the accepted rollup rows into a copy of the stored table."""
     store = _seeded_store(spark, folder, run_folder(spark, "rollup_upsert"))
-    store.upsert(accepted(rollup_contract(spark, folder)))
+    store.upsert(accepted(check_rollup(rollup(spark, folder))))
     return store.read(spark)
 
 
 def rollup_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Keys where the stored table differs from the exact rollup of the topic."""
-    return drift_rows(_stored(spark, folder), accepted(rollup_contract(spark, folder)))
+    return drift_rows(_stored(spark, folder), accepted(check_rollup(rollup(spark, folder))))
 
 
 def latest_rows(spark: SparkSession, folder: str) -> DataFrame:

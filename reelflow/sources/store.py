@@ -1,7 +1,7 @@
 """The stored rollup table, keyed by (window_start, movie_id).
 
 ``ParquetRollupStore`` keeps the table as Parquet partitioned by
-``window_start``. An upsert rewrites only the windows that the new rows
+``window_start``; ``BucketedTable`` does the same for tables of other keys. An upsert rewrites only the windows that the new rows
 touch (dynamic partition overwrite), so its cost follows the batch, not the
 table. New rows are totals, so merging the same rows again leaves the table
 unchanged and a retried micro-batch is harmless.
@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from reelflow.schemas import STORE_KEY, STORED_ROLLUP
 
@@ -46,48 +47,63 @@ def merge_rows(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class ParquetRollupStore:
-    """The table as a folder, for one writer at a time.
+class PartedTable:
+    """A table as a Parquet folder partitioned by one column, for one writer at a time.
+
+    Spark deletes a partition's old files before it moves the new ones in. So
+    new partitions are first written whole to a pending folder beside the
+    table. If a write is cut short after that, readers take those partitions
+    from the pending folder, and the next write finishes the job.
 
-    Spark deletes a window's old files before it moves the new ones in. So an
-    upsert first writes the merged windows whole to a pending folder beside
-    the table. If it is cut short after that, readers take those windows from
-    the pending folder, and the next upsert finishes the job.
+    Pending folders are managed through the JVM's file system classes, so
+    writing needs a classic session, not Spark Connect.
     """
 
     path: str
+    schema: StructType
+    part: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = self._table(spark)
+        rows = self.settled(spark)
         for pending in self._unfinished(spark):
-            merged = spark.read.schema(STORED_ROLLUP).parquet(pending)
-            rows = rows.join(merged.select("window_start").distinct(), "window_start", "left_anti").unionByName(merged)
-        return rows
+            merged = spark.read.schema(self.schema).parquet(pending)
+            rows = rows.join(merged.select(self.part).distinct(), self.part, "left_anti").unionByName(merged)
+        return rows.select(self.schema.names)
 
-    def _table(self, spark: SparkSession) -> DataFrame:
+    def settled(self, spark: SparkSession) -> DataFrame:
+        """The table's own files, which are all of it once ``finish`` has run."""
         try:
-            df = spark.read.schema(STORED_ROLLUP).parquet(self.path)
+            df = spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException:
-            return spark.createDataFrame([], STORED_ROLLUP)
-        return df.select(*[f.name for f in STORED_ROLLUP.fields])
-
-    def replace_all(self, rows: DataFrame) -> None:
-        """Write ``rows`` as the whole table (used to seed a store).
-
-        The table holds one row per key; copies of a row are written once.
-        """
-        self._write(conform_stored(rows).dropDuplicates(STORE_KEY), "static")
+            return spark.createDataFrame([], self.schema)
+        return df.select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, overwrite: str) -> None:
-        """Write windows; adaptive execution gives a large one several tasks and small ones few files."""
+    def write(self, rows: DataFrame, overwrite: str) -> None:
+        """Write partitions; adaptive execution gives a large one several tasks and small ones few files."""
         (
-            rows.hint("rebalance", "window_start")
+            rows.hint("rebalance", self.part)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite)
-            .partitionBy("window_start")
+            .partitionBy(self.part)
             .parquet(self.path)
         )
 
+    def finish(self, spark: SparkSession) -> None:
+        """Move partitions in that an earlier write left pending."""
+        for pending in self._unfinished(spark):
+            self.write(spark.read.schema(self.schema).parquet(pending), "dynamic")
+            files, mark = self._folder(spark, f"{pending}/_MERGED")
+            files.create(mark).close()
+
+    def replace_parts(self, rows: DataFrame) -> None:
+        """Replace every partition that ``rows`` has rows of by those rows."""
+        spark = rows.sparkSession
+        pending = f"{self.path}_pending/{uuid.uuid4().hex}"
+        rows.write.parquet(pending)
+        self.write(spark.read.schema(self.schema).parquet(pending), "dynamic")
+        files, folder = self._folder(spark, pending)
+        files.delete(folder, True)
+
     def _folder(self, spark: SparkSession, path: str):
         """A path and its file system, as Spark's own writers see them."""
         place = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -102,6 +118,27 @@ class ParquetRollupStore:
         marks = [(p, self._folder(spark, f"{p}/_SUCCESS")[1], self._folder(spark, f"{p}/_MERGED")[1]) for p in paths]
         return sorted(p for p, written, merged in marks if files.exists(written) and not files.exists(merged))
 
+
+@dataclass(frozen=True)
+class ParquetRollupStore:
+    """The rollup table as a folder, for one writer at a time (see ``PartedTable``)."""
+
+    path: str
+
+    @property
+    def _parts(self) -> PartedTable:
+        return PartedTable(self.path, STORED_ROLLUP, "window_start")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._parts.read(spark)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the whole table (used to seed a store).
+
+        The table holds one row per key; copies of a row are written once.
+        """
+        self._parts.write(conform_stored(rows).dropDuplicates(STORE_KEY), "static")
+
     def upsert(self, new_rows: DataFrame) -> None:
         """Merge ``new_rows`` into the table by key, rewriting touched windows.
 
@@ -109,19 +146,12 @@ class ParquetRollupStore:
         table would refuse them.
         """
         spark = new_rows.sparkSession
-        for pending in self._unfinished(spark):
-            self._write(spark.read.schema(STORED_ROLLUP).parquet(pending), "dynamic")
-            files, mark = self._folder(spark, f"{pending}/_MERGED")
-            files.create(mark).close()
+        self._parts.finish(spark)
         new_rows = conform_stored(new_rows).persist()
-        pending = f"{self.path}_pending/{uuid.uuid4().hex}"
         try:
-            merge_rows(self._touched_rows(spark, new_rows), new_rows).write.parquet(pending)
+            self._parts.replace_parts(merge_rows(self._touched_rows(spark, new_rows), new_rows))
         finally:
             new_rows.unpersist()
-        self._write(spark.read.schema(STORED_ROLLUP).parquet(pending), "dynamic")
-        files, folder = self._folder(spark, pending)
-        files.delete(folder, True)
 
     def _touched_rows(self, spark: SparkSession, new_rows: DataFrame) -> DataFrame:
         """Stored rows of the windows that ``new_rows`` touch, after checking the new rows.
@@ -136,12 +166,50 @@ class ParquetRollupStore:
         listed = touched.orderBy(F.desc("refused")).limit(MAX_LISTED_WINDOWS + 1).collect()
         if listed and listed[0].refused:
             raise ValueError(f"rows of window {listed[0].window_start} hold a NULL or share a key")
-        stored = self._table(spark)
+        stored = self._parts.settled(spark)
         if len(listed) <= MAX_LISTED_WINDOWS:
             return stored.where(F.col("window_start").isin([r.window_start for r in listed]))
         return stored.join(touched, "window_start", "left_semi")
 
 
+@dataclass(frozen=True)
+class BucketedTable:
+    """A keyed table whose rows lie in hash buckets of their key.
+
+    An update merges new rows with the stored rows of their buckets. ``merge``
+    gets both together and must give the same rows in whatever order and
+    however often it sees them: then neither the order of updates nor a
+    repeated one makes a difference. The number of buckets is fixed with the
+    first write; give a bucket about as many rows as one task should write.
+    """
+
+    path: str
+    schema: StructType
+    key: tuple[str, ...]
+    buckets: int = 64
+
+    @property
+    def _parts(self) -> PartedTable:
+        return PartedTable(self.path, StructType([*self.schema.fields, StructField("bucket", IntegerType())]), "bucket")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._parts.read(spark).drop("bucket")
+
+    def update(self, new_rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+        spark = new_rows.sparkSession
+        self._parts.finish(spark)
+        bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int").alias("bucket")
+        new_rows = merge(new_rows.select(*self.schema.names)).select("*", bucket).persist()
+        try:
+            touched = [r.bucket for r in new_rows.select("bucket").distinct().collect()]
+            if touched:
+                stored = self._parts.settled(spark).where(F.col("bucket").isin(touched))
+                merged = merge(stored.unionByName(new_rows).drop("bucket"))
+                self._parts.replace_parts(merged.select(*self.schema.names, bucket))
+        finally:
+            new_rows.unpersist()
+
+
 @dataclass(frozen=True)
 class JdbcRollupStore:
     """A database table with primary key (window_start, movie_id).
@@ -160,7 +228,7 @@ class JdbcRollupStore:
 
     def upsert(self, new_rows: DataFrame) -> None:
         """Write ``new_rows`` to a staging table of this call, then merge it
-        into the table and drop it in one transaction.
+        into the table. The staging table is dropped in any case.
 
         ``INSERT ... ON CONFLICT DO UPDATE`` replaces rows by key, so
         running the same rows again leaves the table unchanged.
@@ -168,27 +236,34 @@ class JdbcRollupStore:
         if self.connect is None:
             raise ValueError("JdbcRollupStore.upsert needs a connection factory")
         staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
-        conform_stored(new_rows).write.jdbc(self.url, staging, mode="overwrite", properties=self.properties)
-        cols = [f.name for f in STORED_ROLLUP.fields]
-        updates = ", ".join(f"{c} = EXCLUDED.{c}" for c in cols if c not in STORE_KEY)
-        merge = (
-            f"INSERT INTO {self.table} ({', '.join(cols)}) "
-            f"SELECT {', '.join(cols)} FROM {staging} "
-            f"ON CONFLICT ({', '.join(STORE_KEY)}) DO UPDATE SET {updates}"
-        )
         conn = self.connect()
         try:
+            conform_stored(new_rows).write.jdbc(self.url, staging, mode="overwrite", properties=self.properties)
             cur = conn.cursor()
-            cur.execute(merge)
-            cur.execute(f"DROP TABLE {staging}")
-            conn.commit()
-        except Exception:
-            conn.rollback()
-            raise
+            try:
+                cur.execute(merge_statement(self.table, staging))
+                conn.commit()
+            except Exception:
+                conn.rollback()
+                raise
+            finally:
+                cur.execute(f"DROP TABLE {staging}")
+                conn.commit()
         finally:
             conn.close()
 
 
+def merge_statement(table: str, staging: str) -> str:
+    """The statement that merges a staging table of rollup rows into the stored table by key."""
+    cols = [f.name for f in STORED_ROLLUP.fields]
+    updates = ", ".join(f"{c} = EXCLUDED.{c}" for c in cols if c not in STORE_KEY)
+    return (
+        f"INSERT INTO {table} ({', '.join(cols)}) "
+        f"SELECT {', '.join(cols)} FROM {staging} "
+        f"ON CONFLICT ({', '.join(STORE_KEY)}) DO UPDATE SET {updates}"
+    )
+
+
 # Reference SQL (DuckDB): the stored table with its declared types.
 STORED_ROLLUP_SQL = """
 SELECT CAST(window_start AS BIGINT) AS window_start, CAST(movie_id AS VARCHAR) AS movie_id,

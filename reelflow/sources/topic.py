@@ -36,50 +36,44 @@ class KafkaTopic:
     min_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
-    def read_stream(self, spark: SparkSession, query_name: str = "reader") -> DataFrame:
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", self.topic)
-            .option("startingOffsets", self.starting_offsets)
-            .option("failOnDataLoss", str(self.fail_on_data_loss).lower())
-            .option("groupIdPrefix", f"{self.group_prefix}-{query_name}")
-        )
+    def stream_options(self, query_name: str) -> dict[str, str]:
+        """Options of Spark's Kafka source for a query that follows the topic."""
+        own = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.topic,
+            "startingOffsets": self.starting_offsets,
+            "failOnDataLoss": str(self.fail_on_data_loss).lower(),
+            "groupIdPrefix": f"{self.group_prefix}-{query_name}",
+        }
         if self.min_partitions:
-            reader = reader.option("minPartitions", str(self.min_partitions))
-        for k, v in self.options.items():
-            reader = reader.option(k, v)
-        return reader.load()
+            own["minPartitions"] = str(self.min_partitions)
+        return own | self.options
+
+    def sink_options(self) -> dict[str, str]:
+        """Options of Spark's Kafka sink; ``acks=all`` counts a message as sent once all in-sync replicas have it."""
+        return {"kafka.bootstrap.servers": self.servers, "kafka.acks": "all", "topic": self.topic}
+
+    def create(self, spark: SparkSession) -> None:
+        """Nothing to do: the broker creates the topic, or its administrator does."""
+
+    def read_stream(self, spark: SparkSession, query_name: str = "reader") -> DataFrame:
+        return spark.readStream.format("kafka").options(**self.stream_options(query_name)).load()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("subscribe", self.topic)
-            .option("startingOffsets", "earliest")
-            .load()
-        )
+        """All records that the topic holds now."""
+        own = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": "earliest"}
+        return spark.read.format("kafka").options(**own).load()
 
     def publish(self, messages: DataFrame) -> None:
-        """Send ``key``/``value`` rows; a message counts as sent only once
-        all in-sync replicas acknowledge it (``acks=all``)."""
-        (
-            _as_message(messages)
-            .write.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("kafka.acks", "all")
-            .option("topic", self.topic)
-            .save()
-        )
+        """Send ``key``/``value`` rows."""
+        _as_message(messages).write.format("kafka").options(**self.sink_options()).save()
 
     def publish_stream(self, messages: DataFrame, checkpoint: str, query_name: str):
         return (
             _as_message(messages)
             .writeStream.format("kafka")
             .queryName(query_name)
-            .option("kafka.bootstrap.servers", self.servers)
-            .option("kafka.acks", "all")
-            .option("topic", self.topic)
+            .options(**self.sink_options())
             .option("checkpointLocation", checkpoint)
         )
 
@@ -99,6 +93,10 @@ class FolderTopic:
     topic: str = ""
     max_files_per_trigger: int | None = 1
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder, so that a query can follow it before anything is published."""
+        spark.createDataFrame([], TOPIC_RECORD).write.mode("append").parquet(self.path)
+
     def read_stream(self, spark: SparkSession, query_name: str = "reader") -> DataFrame:
         reader = spark.readStream.schema(TOPIC_RECORD)
         if self.max_files_per_trigger:

@@ -237,7 +237,7 @@ def alert_messages(alerts: DataFrame, titles: DataFrame) -> DataFrame:
 # --- starting and running -----------------------------------------------------
 
 
-def _trigger(writer, bounded: bool, interval: str | None):
+def triggered(writer, bounded: bool, interval: str | None):
     if bounded:
         return writer.trigger(availableNow=True)
     if interval:
@@ -291,7 +291,7 @@ def start_rollup(
         .foreachBatch(RollupSink(store, titles, rejects_path, changes_path))
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, bounded, ROLLUP_TRIGGER).start()
+    return triggered(writer, bounded, ROLLUP_TRIGGER).start()
 
 
 def start_alerts(
@@ -308,7 +308,7 @@ def start_alerts(
     guard_settings(spark, checkpoint, {"query": "alerts", **asdict(settings)})
     messages = alert_messages(alert_windows(ratings, settings), titles)
     writer = alert_topic.publish_stream(messages, checkpoint, query_name).outputMode("append")
-    return _trigger(writer, bounded, None).start()
+    return triggered(writer, bounded, None).start()
 
 
 def run_together(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
@@ -337,8 +337,8 @@ def run_together(spark: SparkSession, queries: list[StreamingQuery], poll_second
 class RatingJob:
     """The whole job: one rating stream feeding the rollup and the alerts.
 
-    Each output has its own checkpoint under ``checkpoint_root`` and reads
-    the source on its own, with its own offsets and watermark.
+    Each output has its own checkpoint under ``checkpoint_root`` and follows
+    its source with its own offsets and watermark.
     """
 
     checkpoint_root: str

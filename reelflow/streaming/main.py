@@ -28,6 +28,7 @@ from reelflow.sources.store import JdbcRollupStore, ParquetRollupStore
 from reelflow.sources.titles import parse_title_lines, read_title_file, rest_of_line_catalogue
 from reelflow.sources.topic import FolderTopic, KafkaTopic
 from reelflow.streaming import jobs
+from reelflow.streaming.history import run_on_topic
 
 
 def topic_from(spec: str, starting_offsets: str = "latest"):
@@ -97,23 +98,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.rocksdb:
         jobs.use_state_store(spark, "rocksdb")
     store = store_from(args.store)
-    ratings_topic = topic_from(args.ratings, args.starting_offsets)
     job = jobs.RatingJob(
         args.checkpoints,
         mode=args.mode,
         alerts=jobs.AlertSettings(args.window_days, args.min_count, args.min_mean),
         exact=args.exact,
     )
-    job.run(
-        spark,
-        lambda name: jobs.ratings_from_topic(ratings_topic.read_stream(spark, name)),
-        (rest_of_line_catalogue if args.titles_rest_of_line else parse_title_lines)(
-            read_title_file(spark, args.titles)
-        ),
-        store,
-        topic_from(args.alerts),
-        bounded=args.once,
-    )
+    titles = (rest_of_line_catalogue if args.titles_rest_of_line else parse_title_lines)(
+        read_title_file(spark, args.titles))
+    run_on_topic(job, spark, topic_from(args.ratings, args.starting_offsets), titles, store, topic_from(args.alerts),
+                 bounded=args.once)
 
 
 if __name__ == "__main__":
