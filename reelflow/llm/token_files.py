@@ -106,6 +106,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             while batch is not None:
                 sizes = []
                 for ids in encoded(batch.column(1), tokenizer, end_id):
+                    if ids.max() > np.iinfo(id_type).max:
+                        raise ValueError(f"{id_type} does not hold the id {ids.max()} of {tokenizer}")
                     sizes.append(len(ids))
                     waiting.append(ids.astype(id_type))
                     held += len(ids)

@@ -36,8 +36,10 @@ class TextEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._older: dict[str, bytes] = {}
+        # Strings that the tokenizer takes out of a text before anything else, such as an end mark.
+        added = sorted((t.content for t in self._tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self._added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
 
     def __missing__(self, piece: str) -> bytes:
         ids = self._older.get(piece)
@@ -52,6 +54,12 @@ class TextEncoder(dict):
         if len(self) > REMEMBERED_PIECES // 2:
             self._older = dict(self)
             self.clear()
+        if self._added and self._added.search(text):
+            parts = self._added.split(text)
+            return b"".join(self[part] if i % 2 else self._plain(part) for i, part in enumerate(parts))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
 

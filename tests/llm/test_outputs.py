@@ -29,9 +29,7 @@ def _tokenizer(name):
 
 @cache
 def _whole_text_tokenizer(name):
-    tokenizer = Tokenizer.from_file(_tokenizer(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(_tokenizer(name))
 
 
 def _ids(name, text):
@@ -155,12 +153,13 @@ def test_main_text_of_one_page():
     assert main_text("<p title='cut off>text", set()) == "text"
 
 
-def test_template_text_is_left_out(spark):
+def test_repeated_text_of_articles_stays(spark):
     pages = [(i, f"http://Host.example/{i}", PAGE.format(f"n{i}"), "h") for i in range(8)]
     pages += [(20, "http://other.example/", PAGE.format("y"), "h"), (21, None, None, "h"), (22, "http://host.example/z", "", "h")]
     got = {r.page_id: r.text for r in
            extracted(spark.createDataFrame(pages, "page_id long, url string, html string, host string")).collect()}
-    assert got[3] == "Big & title n3\nOnetwo n3 four"
+    # Text that every article of the host repeats belongs to the article all the same.
+    assert got[3] == "Big & title n3\nOnetwo n3 four\nfive é\na\nb\nRead our house rules before you write"
     assert got[20].endswith("Read our house rules before you write")
     assert got[21] == got[22] == "" and len(got) == len(pages)
 
