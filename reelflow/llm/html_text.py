@@ -2,9 +2,11 @@
 
 Pages of a host repeat the text of their template while the content between
 changes. A run of text, known by its element path and its words, belongs to the
-template if it is on most of the host's different pages. Of the rest, text in
-the page's article counts, or else all text outside menus, adverts and other
-page furniture, which are known by their tags and class names.
+template if it is on most of the host's different pages. Where a page marks its
+article, all text in it counts, also a heading that every article has, but for
+menus, adverts, comments and other page furniture, which are known by their tags
+and class names. On other pages all text counts that is neither furniture nor
+template.
 """
 
 from __future__ import annotations
@@ -39,8 +41,22 @@ _FURNITURE_NAMES = set(
     "newsletter notice pagination popup promo related replies reply search share sidebar signup social sponsor "
     "sponsored subscribe toolbar widget ad-banner ad-container comments-area cookie-banner cookie-notice main-nav "
     "related-posts share-buttons site-footer site-header site-nav social-share widget-area".split())
+# Within an article, which they can't surround, one of these in a longer name is enough (``comment-list``, ``cookie-bar``).
+_FURNITURE_PARTS = set(
+    "adsbygoogle advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+    "masthead menu nav navbar newsletter pagination popup promo related replies share sidebar signup sponsor sponsored "
+    "subscribe".split())
+_WITHOUT = set("has no not with without".split())
 _MAIN_TAGS = {"article", "main"}
 
+
+def _is_furniture(names: list[str], in_article: bool) -> bool:
+    """Whether classes, ids and roles mark page furniture."""
+    if not _FURNITURE_NAMES.isdisjoint(names):
+        return True
+    parts = [re.split("[-_]+", name) for name in names] if in_article else []
+    return any(part[0] not in _WITHOUT and not _FURNITURE_PARTS.isdisjoint(part) for part in parts)
+
 #: Text belongs to the template if it is on this share of a host's different pages, and on this many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.6, 5
 
@@ -85,9 +101,9 @@ def runs(html: str) -> Iterator[Run]:
             if tag in ("p", "li", "tr", "td", "dt", "dd") and stack and stack[-1][0].partition(".")[0] == tag:
                 stack.pop()
             marks = " ".join("".join(found) for found in _NAMES.findall(token["attributes"])).lower()
-            hides = tag in _FURNITURE_TAGS or (
-                tag not in ("html", "body", *_MAIN_TAGS) and not _FURNITURE_NAMES.isdisjoint(marks.split()))
             inside = stack[-1] if stack else ("", False, False, False)
+            hides = tag in _FURNITURE_TAGS or (
+                tag not in ("html", "body", *_MAIN_TAGS) and _is_furniture(marks.split(), inside[2]))
             if tag == "header" and inside[2]:
                 hides = False
             stack.append((".".join([tag, *sorted(set(_WORD.findall(marks)))]), inside[1] or hides,
@@ -118,8 +134,8 @@ def page_tokens(html: str) -> tuple[int, set[int]]:
 def main_text(html: str, template: set[int]) -> str:
     """The text of the slots: one line per block, with single blanks.
 
-    A block is left out when all its text belongs to the template. Where the
-    page marks its article, only that counts. An article inside furniture is
+    Where the page marks its article, only that counts. Elsewhere a block is
+    left out when all its text belongs to the template. An article inside furniture is
     the page's own if there is no other and it is longer than the text outside.
     """
     lines: dict[str, list[str]] = {"article": [], "hidden article": [], "other": []}
@@ -142,7 +158,7 @@ def main_text(html: str, template: set[int]) -> str:
         if now:
             kind = now
             block.append(run.text)
-            filled |= run.text != " " and _text_token(run) not in template
+            filled |= run.text != " " and (run.main or _text_token(run) not in template)
     close()
     texts = {name: "\n".join(line for line in found if line) for name, found in lines.items()}
     return texts["article"] or max(texts["other"], texts["hidden article"], key=len)
