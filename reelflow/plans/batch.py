@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import anomalies as alerts
-from reelflow.operators import bursts
+from reelflow.operators import audience, bursts, subtotals
 from reelflow.operators.contract import accepted, check_rollup, rejected
 from reelflow.operators.feed import alert_text, decode_alert_records, deduplicated_alerts
 from reelflow.operators.lateness import late_ratings as late_rating_rows
@@ -133,6 +133,23 @@ def rating_surges(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.rating_surges(_ratings(spark, folder), _titles(spark, folder))
 
 
+def rollup_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact 30-day rollup with subtotals by release year, by window and overall."""
+    return subtotals.rollup_subtotals(_ratings(spark, folder), _titles(spark, folder))
+
+
+def audience_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings and raters of every movie by month, quarter and year, from stored daily summaries."""
+    summaries = audience.AudienceSummaries(f"{run_folder(spark, 'audience_calendar')}/daily")
+    summaries.add(_ratings(spark, folder))
+    return summaries.calendar(spark)
+
+
+def related_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies whose audience overlaps most with each movie's own."""
+    return audience.related_movies(_ratings(spark, folder), _titles(spark, folder))
+
+
 def anomaly_json(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON text published for each shipped-settings alert."""
     return alerts.encode_alerts(anomalies(spark, folder))

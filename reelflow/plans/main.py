@@ -30,6 +30,9 @@ QUERIES = {
         "anomalies_sliding",
         "sliding_window_stats",
         "anomaly_json",
+        "rollup_subtotals",
+        "audience_calendar",
+        "related_movies",
         "anomaly_feed_decode",
         "alert_feed_deduplicated",
         "dropped_ratings",

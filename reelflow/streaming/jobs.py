@@ -209,23 +209,23 @@ class RollupSink:
             if counts["rows"] == 0:
                 return
             if counts["rejected"]:
-                self._write_batch(rejected(checked), batch_id, self.rejects_path)
+                write_batch(rejected(checked), batch_id, self.rejects_path)
             if self.changes_path:
-                self._write_batch(accepted(checked), batch_id, self.changes_path)
+                write_batch(accepted(checked), batch_id, self.changes_path)
             self.store.upsert(accepted(checked))
         finally:
             checked.unpersist()
 
-    @staticmethod
-    def _write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
-        """Rewrite this batch's partition of a side output (safe on retry)."""
-        (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+
+def write_batch(rows: DataFrame, batch_id: int, path: str, *parts: str) -> None:
+    """Rewrite this batch's partitions of a side output (safe on retry)."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts, "batch_id")
+        .parquet(path)
+    )
 
 
 def alert_messages(alerts: DataFrame, titles: DataFrame) -> DataFrame:
