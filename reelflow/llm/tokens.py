@@ -21,7 +21,7 @@ _PIECE = re.compile(f"[{_SPACE}]*[{_WORD}]+(?=[{_SPACE}{_MARK}]|\\Z)"
                     f"|[{_SPACE}]+")
 
 #: Pieces remembered by a task, and the longest piece worth remembering.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 REMEMBERED_LENGTH = 64
 
 
