@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from reelflow.operators.contract import check_rollup
 from reelflow.plans import batch
 
 
@@ -30,7 +31,7 @@ def test_sliding_alerts_slide_daily_sums_not_ratings(spark, data_root):
 
 
 def test_contract_reuses_the_rollup_partitioning(spark, data_root):
-    plan = _plan(batch.rollup_contract(spark, f"{data_root}/sf0.01"))
+    plan = _plan(check_rollup(batch.rollup(spark, f"{data_root}/sf0.01")))
     # Two for the exact distinct count; none more for the duplicate-key window.
     assert plan.count("Exchange hashpartitioning") == 2, plan
 
