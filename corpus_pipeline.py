@@ -21,7 +21,7 @@ from reelflow.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents below the toxic severity, by a model fitted to the labels of the folder."""
     severity = queries.severity_model(spark, sf_dir).severity(F.col("text"))
-    return docs.withColumn("severity", severity).where(F.col("severity") < queries.TOXIC_SEVERITY).select(docs.columns)
+    return docs.where(severity < queries.TOXIC_SEVERITY)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -142,8 +142,9 @@ def without_recurring_lines(docs: DataFrame, min_documents: int = 3, min_words:
                  .where(F.col("unrelated") >= min_documents).select("template"))
     dropped = (held.join(recurring, "template", "left_semi")
                .groupBy("digest").agg(F.collect_set("at").alias("dropped_lines")))
-    key = _digest(F.col("text"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped_lines", i)), "\n")
-    joined = docs.withColumn("text_digest", key).join(dropped, F.col("text_digest") == F.col("digest"), "left")
-    text = F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept).alias("text")
-    return joined.select(*[text if name == "text" else docs[name] for name in docs.columns])
+    # Each document travels as one column, so that its other columns may have any name.
+    joined = docs.select(F.struct("*").alias("doc"), _digest(F.col("text")).alias("digest")).join(dropped, "digest", "left")
+    whole = F.col("doc")["text"]
+    kept = F.array_join(F.filter(F.split(whole, "\n"), lambda line, i: ~F.array_contains("dropped_lines", i)), "\n")
+    text = F.when(F.col("dropped_lines").isNull(), whole).otherwise(kept).alias("text")
+    return joined.select(*[text if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns])

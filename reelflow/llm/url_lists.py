@@ -61,6 +61,7 @@ def listed_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
                         & (i.valid_to.isNull() | (i.valid_to > F.col("fetched_at"))))
     found = (keys.join(timelines, "entry").select("url", "fetched_at", F.explode(in_force).alias("hit"))
              .groupBy("url", "fetched_at").agg(F.sort_array(F.collect_set("hit.list")).alias("found_lists")))
-    known = captures.join(found, ["url", "fetched_at"], "left")
+    # Each capture travels as one column, so that its other columns may have any name.
+    known = captures.select(F.struct("*").alias("capture"), "url", "fetched_at").join(found, ["url", "fetched_at"], "left")
     lists = F.coalesce("found_lists", F.array().cast("array<string>")).alias("lists")
-    return known.select(*[captures[c] for c in captures.columns if c != "lists"], lists)
+    return known.select(*[F.col("capture")[c].alias(c) for c in captures.columns if c != "lists"], lists)
