@@ -19,7 +19,8 @@ from reelflow.operators.feed import alert_text, decode_alert_records, deduplicat
 from reelflow.operators.lateness import late_ratings as late_rating_rows
 from reelflow.operators.messages import as_records, missing_messages, repeated_messages
 from reelflow.operators.messages import keyed_messages as keyed_message_rows
-from reelflow.operators.parse import parse_rating_lines, parse_rating_records
+from reelflow.operators.parse import RATING_COLUMNS, parse_rating_lines, parse_rating_records
+from reelflow.operators.predictions import RatingModel, earlier_and_later
 from reelflow.operators.quality import daily_quality
 from reelflow.operators.reconcile import rollup_drift as drift_rows
 from reelflow.operators.quality import dropped_ratings as dropped_rating_rows
@@ -34,6 +35,7 @@ from reelflow.sources.store import ParquetRollupStore
 from reelflow.sources.tables import read_table, spread
 from reelflow.sources.titles import parse_title_lines, rest_of_line_titles
 from reelflow.sources.topic import FolderTopic, payload_text
+from reelflow.streaming.current import ARRIVAL, latest_ratings
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +152,20 @@ def related_movies(spark: SparkSession, folder: str) -> DataFrame:
     return audience.related_movies(_ratings(spark, folder), _titles(spark, folder))
 
 
+def rating_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of the last 180 days beside what earlier ratings say they would be.
+
+    The model stays in a folder of the run, where ``RatingModel`` finds it again.
+    """
+    root = run_folder(spark, "rating_predictions")
+    dated = parse_rating_records(_records(spark, folder), ARRIVAL).dropna(subset=RATING_COLUMNS)
+    latest_ratings(dated).where("rating BETWEEN 1 AND 5").write.parquet(f"{root}/ratings")
+    earlier, later = earlier_and_later(spark.read.parquet(f"{root}/ratings"))
+    model = RatingModel(f"{root}/model")
+    model.learn(earlier)
+    return model.predict(later.select("user_id", "movie_id", "rating"))
+
+
 def anomaly_json(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON text published for each shipped-settings alert."""
     return alerts.encode_alerts(anomalies(spark, folder))
