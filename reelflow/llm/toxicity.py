@@ -21,9 +21,6 @@ from reelflow.llm.words import folded, word_blocks
 #: Labelled documents used for fitting, at most. They are chosen by a hash of their id.
 SAMPLE_ROWS = 20_000
 
-#: Words that the model weighs, at most.
-VOCABULARY = 512
-
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -74,47 +71,55 @@ def _distinct_words(batches):
 
 
 def _vocabulary(rows: DataFrame) -> np.ndarray:
-    """The words most tied to grades above 0, by the log-likelihood ratio of their document counts."""
+    """All words tied to grades above 0, by the log-likelihood ratio of their document counts.
+
+    The more words there are, the more of them look tied by chance, so the
+    least ratio grows with the logarithm of their number: about one word in a
+    hundred such fits is there by chance.
+    """
     bad = F.count_if(F.col("grade") > 0)
     totals = rows.agg(F.count("*").alias("n"), bad.alias("bad")).first()
     if not totals.bad or totals.bad == totals.n:
         return np.zeros(0, np.uint64)
     share = totals.bad / totals.n
+    tried = rows.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    least = np.log(100.0 * max(tried, 1))
     n, k = F.col("n"), F.col("bad")
     ratio = k * F.log(k / (n * share)) + F.when(n > k, (n - k) * F.log((n - k) / (n * (1 - share)))).otherwise(0.0)
-    top = (rows.select("grade", F.explode("words").alias("word")).groupBy("word")
-           .agg(F.count("*").alias("n"), bad.alias("bad"))
-           .where((k >= max(3, totals.bad // 200)) & (k > n * share) & (ratio > 7.5))
-           .orderBy(ratio.desc(), "word").limit(VOCABULARY).toArrow())
-    return np.sort(top["word"].to_numpy().astype(np.int64).view(np.uint64))
+    tied = (rows.select("grade", F.explode("words").alias("word")).groupBy("word")
+            .agg(F.count("*").alias("n"), bad.alias("bad"))
+            .where((k >= max(3, totals.bad // 200)) & (k > n * share) & (ratio > float(least))).select("word").toArrow())
+    return np.sort(tied["word"].to_numpy().astype(np.int64).view(np.uint64))
 
 
-def _fit(x: np.ndarray, grade: np.ndarray, grades: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit(row: np.ndarray, word: np.ndarray, words: int, grade: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered cuts by gradient descent with momentum on the penalised likelihood.
 
-    The cuts are the first one plus positive steps, which keeps them ordered.
+    Row ``row[i]`` holds word ``word[i]``, and ``grade`` has every row's grade. The cuts are the first one plus positive steps, which keeps them ordered.
     """
-    theta = np.zeros(x.shape[1] + grades)
-    theta[x.shape[1]] = 2.0
+    n, grades = len(grade), int(grade.max())
+    theta = np.zeros(words + grades)
+    theta[words] = 2.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, 801):
-        w, free = theta[: x.shape[1]], theta[x.shape[1]:]
+        w, free = theta[:words], theta[words:]
         cuts = np.cumsum(np.concatenate((free[:1], np.exp(free[1:]))))
-        p = np.hstack((np.ones((len(x), 1)), _chances(x @ w, cuts), np.zeros((len(x), 1))))
-        at = np.arange(len(x))
+        score = np.bincount(row, w[word], n)
+        p = np.hstack((np.ones((n, 1)), _chances(score, cuts), np.zeros((n, 1))))
+        at = np.arange(n)
         upper, lower = p[at, grade], p[at, grade + 1]
         mass = np.maximum(upper - lower, 1e-12)
         slope_upper, slope_lower = upper * (1 - upper) / mass, lower * (1 - lower) / mass
-        g_w = -(x.T @ (slope_upper - slope_lower)) / len(x) + 1e-4 * w
+        g_w = -np.bincount(word, (slope_upper - slope_lower)[row], words) / n + 1e-4 * w
         g_cut = np.array([slope_upper[grade == j].sum() - slope_lower[grade == j - 1].sum()
-                          for j in range(1, grades + 1)]) / len(x)
+                          for j in range(1, grades + 1)]) / n
         later = np.cumsum(g_cut[::-1])[::-1]
         gradient = np.concatenate((g_w, later[:1], later[1:] * np.exp(free[1:])))
         first += 0.1 * (gradient - first)
         second += 0.001 * (gradient**2 - second)
         theta -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-9)
-    free = theta[x.shape[1]:]
-    return theta[: x.shape[1]], np.cumsum(np.concatenate((free[:1], np.exp(free[1:]))))
+    free = theta[words:]
+    return theta[:words], np.cumsum(np.concatenate((free[:1], np.exp(free[1:]))))
 
 
 def fit_severity(docs: DataFrame, grades: DataFrame) -> SeverityModel:
@@ -139,15 +144,14 @@ def fit_severity(docs: DataFrame, grades: DataFrame) -> SeverityModel:
     words = _vocabulary(rows)
     if not len(words):
         return SeverityModel(words, np.zeros(0), np.array([40.0]))
-    known = F.array(*[F.lit(int(w)) for w in words.view(np.int64)])
+    known = F.split(F.lit(",".join(map(str, words.view(np.int64)))), ",").cast("array<long>")
     table = rows.select("grade", F.array_intersect("words", known).alias("words")).toArrow()
     grade = table["grade"].to_numpy()
-    x = np.zeros((len(grade), len(words)))
     found = table["words"].combine_chunks()
-    at = np.repeat(np.arange(len(grade)), np.diff(found.offsets.to_numpy()))
-    x[at, np.searchsorted(words, found.values.to_numpy().view(np.uint64))] = 1
+    held = np.diff(found.offsets.to_numpy())
+    row = np.repeat(np.arange(len(grade)), held)
+    word = np.searchsorted(words, found.values.to_numpy().view(np.uint64))
     if grade.max() == 1:
-        held = x.sum(axis=1)
         thirds = np.quantile(held[grade == 1], [1 / 3, 2 / 3])
         grade = np.where(grade == 1, 1 + np.searchsorted(thirds, held), 0)
-    return SeverityModel(words, *_fit(x, grade, int(grade.max())))
+    return SeverityModel(words, *_fit(row, word, len(words), grade))

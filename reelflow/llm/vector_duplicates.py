@@ -10,6 +10,7 @@ stay one leaf, however large, which is compared block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -106,8 +107,8 @@ def _unit(lists: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _candidate_branches(nodes: DataFrame, trees: int) -> DataFrame:
-    """Every node with its vector, once for each branch of each tree that it falls into.
+def _candidate_branches(nodes: DataFrame, trees: range) -> DataFrame:
+    """Every node with its vector, once for each branch of each tree that it falls into. Trees are given by number.
 
     ``part`` is 0 in a branch to be split further. One that stays whole is dealt
     to several parts, as it may be of any size.
@@ -115,16 +116,16 @@ def _candidate_branches(nodes: DataFrame, trees: int) -> DataFrame:
     depth = max(0, int(np.ceil(np.log2(max(nodes.count(), 1) / BRANCH_ROWS))))
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
     grown = _unit(sample.combine_chunks())
-    splits = [_grow(grown, depth, np.random.default_rng(tree)) for tree in range(trees)]
+    splits = [_grow(grown, depth, np.random.default_rng(tree)) for tree in trees]
 
     def run(batches):
         for batch in batches:
             vectors = _unit(batch.column(1))
-            for tree in range(trees):
-                for branch, rows in _branches(vectors, splits[tree]):
-                    whole = branch < len(splits[tree])
+            for tree, upper in zip(trees, splits):
+                for branch, rows in _branches(vectors, upper):
+                    whole = branch < len(upper)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), (tree << 32) + branch)), pa.array(rows % 64 + 1 if whole else 0 * rows),
+                        [pa.array(np.full(len(rows), (tree << 28) + branch)), pa.array(rows % 64 + 1 if whole else 0 * rows),
                          *batch.take(pa.array(rows)).columns], ["branch", "part", "node", "vector"])
 
     return nodes.mapInArrow(run, "branch long, part long, node long, vector array<float>")
@@ -144,6 +145,20 @@ def _leaf_members(branches: DataFrame) -> DataFrame:
     return branches.groupBy("branch", "part").applyInArrow(run, "leaf long, node long")
 
 
+def _members(nodes: DataFrame, trees: int) -> DataFrame:
+    """The nodes of all leaves. Vectors of different lengths are never in one leaf.
+
+    Each length has trees of its own, but where all its vectors fit a leaf, they are one.
+    """
+    length = F.size("vector")
+    many = [r.length for r in nodes.groupBy(length.alias("length")).count().where(F.col("count") > LEAF_ROWS)
+            .orderBy("length").collect()]
+    few = nodes.where(~length.isin(many)).select((-length).cast("long").alias("leaf"), "node")
+    forests = [_leaf_members(_candidate_branches(nodes.where(length == n), range(i * trees, (i + 1) * trees)))
+               for i, n in enumerate(many)]
+    return reduce(DataFrame.unionByName, forests, few)
+
+
 def _met_before(leaf: int, one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
     """Which pairs of rows also share a leaf of a lower number, given the leaves of each row."""
     flat = [np.concatenate(rows) for rows in (one, two)]
@@ -219,19 +234,17 @@ def vector_duplicates(vectors: DataFrame, similarity: float = 0.9, trees: int =
     Every link reported is exact in double precision. A pair is missed when no
     tree keeps it together.
 
-    A vector links with nothing if it is NULL, empty or zero, holds a NULL or a
-    value that is not finite, or is not as long as most others. Rows with a
-    NULL id are ignored. An empty table gives no rows.
+    A vector links only with vectors of its own length, and with nothing if it
+    is NULL, empty or zero, or holds a NULL or a value that is not finite. Rows
+    with a NULL id are ignored. An empty table gives no rows.
     """
     rows = vectors.where("vec_id is not null").select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>").alias("vector"))
-    usual = rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("n")).count().orderBy(
-        F.desc("count"), "n").first()
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = (F.size("vector") == (usual.n if usual else 0)) & finite & F.exists("vector", lambda x: x != 0)
+    usable = finite & F.exists("vector", lambda x: x != 0)
     nodes = stored(rows.where(usable).groupBy("vector").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")).select("node", "vector", "copies"), "vectors")
-    members = stored(_leaf_members(_candidate_branches(nodes.select("node", "vector"), trees)), "vector-leaves")
+    members = stored(_members(nodes.select("node", "vector"), trees), "vector-leaves")
     links = stored(_links(members, nodes, similarity), "vector-links")
     linked = links.groupBy("node").agg(F.sum("others").alias("others"))
     joins = links.select(F.col("node").alias("a"), F.col("root").alias("b"))

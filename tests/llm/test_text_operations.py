@@ -159,6 +159,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert severity[5000] == severity[5001] < 0.1
 
 
+def test_every_tied_word_is_weighed(spark):
+    """Each of 600 made-up words marks few of the toxic documents."""
+    rng = random.Random(3)
+    docs = [(i, " ".join(_words(rng, 30, 3000) + [f"foul{rng.randrange(600)}x" for _ in range(20 * (i < 700))]))
+            for i in range(3700)]
+    model = fit_severity(_docs(spark, docs), spark.createDataFrame([(i, int(i < 700)) for i, _ in docs],
+                                                                   "doc_id long, grade int"))
+    assert 600 <= len(model.words) <= 603
+    # Every word counts, also in texts of words that never met in training.
+    unseen = _docs(spark, [(i, " ".join(f"foul{i + j}x" for j in range(20))) for i in range(580)])
+    assert unseen.where(model.severity(F.col("text")) < 0.3).count() == 0
+
+
 def test_toxicity_without_toxic_labels(spark):
     docs = _docs(spark, [(1, "a b c"), (2, "d e f")])
     for labels in ([(1, 0), (2, 0)], []):

@@ -26,3 +26,22 @@ def test_every_link_of_a_large_dense_group_counts(spark, monkeypatch, branch_row
     found = np.array([got[i].n_links for i in range(len(rows))])
     assert (found <= expected).all() and found.sum() >= 0.999 * expected.sum()
     assert {got[i].component_id for i in range(4000) if expected[i]} == {0}
+
+
+@pytest.mark.parametrize("leaf_rows", [1_000, 50])
+def test_vectors_link_within_their_length(spark, monkeypatch, leaf_rows):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", leaf_rows)
+    random = np.random.default_rng(6)
+    rows = []
+    for length, n in ((8, 200), (4, 120), (3, 6), (1, 2)):
+        some = random.standard_normal((n, length))
+        rows += [*some, *(some[: n // 2] * 3 + 0.05 * random.standard_normal((n // 2, length)))]
+    # A vector that begins like one of another length.
+    rows += [np.append(rows[0], 0.0)]
+    rows = [row.astype(np.float32) for row in rows]
+    unit = [row.astype(np.float64) / np.linalg.norm(row.astype(np.float64)) for row in rows]
+    expected = [sum(len(a) == len(b) and a @ b >= 0.9 for b in unit) - 1 for a in unit]
+    got = {r.vec_id: r.n_links for r in vectors.vector_duplicates(_table(spark, rows)).collect()}
+    found = [got[i] for i in range(len(rows))]
+    assert found[-1] == 0 and all(f <= e for f, e in zip(found, expected))
+    assert sum(found) >= (1 if leaf_rows > len(rows) else 0.9) * sum(expected) > 0
