@@ -40,6 +40,25 @@ def test_rating_folder_stream_takes_each_file_once(spark, scratch):
     assert sum(p["numInputRows"] for p in q.recentProgress) == 4
 
 
+def test_rating_folder_stream_cuts_batches_by_size(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    for i in range(12):
+        _write(src, f"{i:02}.csv", f"h\n2024-01-01,{i},u1,5\n", 1_700_000_000 + i)
+
+    def batches(name, **size):
+        seen = []
+        (read_rating_folder_stream(spark, src, **size).writeStream
+         .foreachBatch(lambda batch, _: seen.append(sorted(r.file_name for r in batch.collect())))
+         .option("checkpointLocation", os.path.join(scratch, name)).trigger(availableNow=True).start().awaitTermination())
+        return seen
+
+    names = [f"{i:02}.csv" for i in range(12)]
+    assert batches("whole") == [names]
+    cut = batches("cut", max_bytes_per_trigger=5 * os.path.getsize(os.path.join(src, "00.csv")))
+    assert len(cut) == 3 and sum(cut, []) == names
+
+
 @pytest.mark.parametrize("block", ["64m", "100"])
 def test_rating_folder_loses_no_line(spark, scratch, block):
     # Made-up rating lines with odd characters, in a file that several tasks read.
