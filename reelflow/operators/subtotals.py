@@ -1,12 +1,14 @@
 """The 30-day rollup with subtotals by release year, by window and overall.
 
-Distinct raters can't be added up from level to level, so all levels are
-grouped in one pass over rows that are first reduced to one per window, movie
-and rater.
+Distinct raters can't be added up from level to level. So each level is counted
+from rows that hold every rater once per group, and those rows are merged from
+the rows of the level below. No task has to hold the raters of several levels.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from reelflow.operators.enrich import MAX_BROADCAST_TITLES, bounded_broadcast
 from reelflow.operators.parse import RATINGS_FROM_MESSAGES_SQL, usable
 from reelflow.sources.titles import TITLES_SQL
 
-# Grouping columns of each level, and the bits that ``grouping_id`` sets for the columns left out.
-LEVELS = {"movie": 0b000, "year": 0b001, "window": 0b011, "all": 0b111}
+# Grouping columns of each level, from the lowest to the highest.
+LEVELS = {"movie": ["window_start", "year", "movie_id"], "year": ["window_start", "year"], "window": ["window_start"], "all": []}
 
 
 def release_years(titles: DataFrame) -> DataFrame:
@@ -34,14 +36,16 @@ def rollup_subtotals(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     """
     raters = (usable(ratings).groupBy(window_start_seconds(F.col("ts")).alias("window_start"), "movie_id", "user_id")
               .agg(F.count("*").alias("ratings"), F.sum("rating").alias("total")))
-    with_years = raters.join(bounded_broadcast(release_years(titles), MAX_BROADCAST_TITLES), "movie_id")
-    keys = [F.col(c) for c in ("window_start", "year", "movie_id")]
-    grouped = with_years.groupingSets([keys, keys[:2], keys[:1], []], *keys).agg(
-        F.grouping_id().alias("left_out"), F.sum("ratings").alias("rating_count"), F.sum("total").alias("rating_sum"),
-        F.count_distinct("user_id").alias("unique_rating_count"))
-    level = F.coalesce(*[F.when(F.col("left_out") == bits, F.lit(name)) for name, bits in LEVELS.items()])
-    return grouped.select(level.alias("level"), "window_start", "year", "movie_id", "rating_count", "rating_sum",
-                          "unique_rating_count")
+    raters = raters.join(bounded_broadcast(release_years(titles), MAX_BROADCAST_TITLES), "movie_id")
+    levels = []
+    for level, keys in LEVELS.items():
+        if levels:
+            raters = raters.groupBy(*keys, "user_id").agg(F.sum("ratings").alias("ratings"), F.sum("total").alias("total"))
+        groups = raters.groupBy(*keys).agg(F.sum("ratings").alias("rating_count"), F.sum("total").alias("rating_sum"),
+                                           F.count("user_id").alias("unique_rating_count"))
+        levels.append(groups.where("rating_count is not null").withColumn("level", F.lit(level)))
+    return reduce(lambda lower, higher: lower.unionByName(higher, allowMissingColumns=True), levels).select(
+        "level", "window_start", "year", "movie_id", "rating_count", "rating_sum", "unique_rating_count")
 
 
 # Reference SQL (DuckDB): each level aggregated on its own.
