@@ -293,9 +293,13 @@ def rollup_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_rollup(ratings: DataFrame, titles: DataFrame, store, rejects_path: str | None = None) -> None:
-    """Rollup (approximate distinct raters) over all windows, checked against
-    the table contract; accepted rows are upserted, rejected rows set aside."""
-    rows = rating_rollup(ratings, titles, exact=False)
+    """Rollup over all windows, checked against the table contract; accepted
+    rows are upserted, rejected rows set aside.
+
+    Raters are counted exactly: an archive has few ratings in most windows of
+    a movie, where a row per rater takes far less memory than a sketch.
+    """
+    rows = rating_rollup(ratings, titles, exact=True)
     if rejects_path:
         checked = checked_rollup(rows, rejects_path)
     else:

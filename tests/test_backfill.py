@@ -34,6 +34,16 @@ def test_backfill_twice_gives_the_same_table(spark, scratch):
     assert rejects == [("4", "null_title")]
 
 
+def test_backfill_counts_every_rater(spark, scratch):
+    # Made-up archive: 3,000 people rate one movie within a window.
+    archive = file_lines(spark, {"r1.csv": ["date,movie_id,user_id,rating"] + [f"2024-01-01,1,u{i},4" for i in range(3000)]})
+    store = ParquetRollupStore(f"{scratch}/store")
+    store.replace_all(spark.createDataFrame([], SCHEMA))
+    batch.backfill_rollup(parse_rating_lines(kept_lines(archive), "line"),
+                          parse_title_lines(title_lines(spark, GOLDEN_TITLES)), store)
+    assert [tuple(r) for r in store.read(spark).collect()] == [(1702944000, "1", "Alpha", 3000, 12000, 3000)]
+
+
 def test_backfill_at_scale_within_the_sketch_bound(spark, data_root):
     from reelflow.operators.contract import accepted, check_rollup
     from reelflow.operators.rollup import rating_rollup
