@@ -43,7 +43,7 @@ class AlertAudit:
     """The stored table of due and sent alerts, in a folder."""
 
     def __init__(self, path: str, buckets: int = 64):
-        self._table = BucketedTable(path, NOTED_ALERT, KEY, buckets)
+        self._table = BucketedTable(path, NOTED_ALERT, KEY, once_each, buckets)
 
     def findings(self, spark: SparkSession) -> DataFrame:
         """Alerts that are only due (``never_sent``) or only sent (``never_due``), as far as the topics were read.
@@ -64,5 +64,5 @@ class AlertAudit:
         due = alert_windows(ratings, settings).join(title_side(titles), "movie_id", "left_semi")
         writer = (noted_alerts(due, decode_alert_records(alert_records)).writeStream.queryName("alert_audit")
                   .outputMode("append").option("checkpointLocation", checkpoint)
-                  .foreachBatch(lambda batch, _: self._table.update(batch, once_each)))
+                  .foreachBatch(lambda batch, _: self._table.update(batch)))
         return triggered(writer, bounded, "1 minute").start()

@@ -34,14 +34,14 @@ class CurrentRatings:
     """The stored table of current ratings, in a folder."""
 
     def __init__(self, path: str, buckets: int = 64):
-        self._table = BucketedTable(path, STORED_RATING, KEY, buckets)
+        self._table = BucketedTable(path, STORED_RATING, KEY, latest_ratings, buckets)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark).select("user_id", "movie_id", "ts", "rating")
 
     def update(self, records: DataFrame) -> None:
         """Take in topic records. Ratings without a date, movie, user or rating are ignored."""
-        self._table.update(parse_rating_records(records, ARRIVAL).dropna(subset=RATING_COLUMNS), latest_ratings)
+        self._table.update(parse_rating_records(records, ARRIVAL).dropna(subset=RATING_COLUMNS))
 
     def start(self, records: DataFrame, checkpoint: str, bounded: bool = False) -> StreamingQuery:
         """Keep the table up to date with a stream of topic records."""

@@ -1,8 +1,12 @@
 """The stored table: upserts replace by key, replays change nothing."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
-from reelflow.sources.store import ParquetRollupStore, merge_rows
+from reelflow.sources import store as stores
+from reelflow.sources.store import BucketedTable, ParquetRollupStore, merge_rows
 
 SCHEMA = ("window_start long, movie_id string, title string, rating_count int, rating_sum int, "
           "unique_rating_count int")
@@ -70,3 +74,26 @@ def test_an_upsert_cut_short_loses_nothing(spark, scratch):
 def test_rows_that_a_table_would_refuse(spark, scratch, rows):
     with pytest.raises(ValueError, match="NULL or share a key"):
         ParquetRollupStore(f"{scratch}/store").upsert(_rows(spark, rows))
+
+
+def _highest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_an_update_does_not_rewrite_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stores, "MERGE_UPDATES", 3)
+    schema = spark.createDataFrame([], "k int, v int").schema
+    expected = {}
+    for number in range(8):
+        # The last updates come after a restart.
+        if number in (0, 5):
+            table = BucketedTable(f"{scratch}/table", schema, ("k",), _highest, 2)
+        before = set(Path(scratch).rglob("*.parquet"))
+        rows = [(k, (number * 7 + k * 5) % 11) for k in range(number, number + 4)]
+        table.update(spark.createDataFrame(rows, schema))
+        if number % 3 < 2:
+            assert before <= set(Path(scratch).rglob("*.parquet"))
+        for k, v in rows:
+            expected[k] = max(expected.get(k, v), v)
+        assert sorted(map(tuple, table.read(spark).collect())) == sorted(expected.items())
+    assert len(table._parts.unmerged(spark, f"{scratch}/table_added")) == 2
